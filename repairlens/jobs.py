@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.operators import costs as cost_ops
+from repairlens.operators import customers as customer_ops
 from repairlens.operators import status_log
-from repairlens.plans import as_of, profitability, sla
+from repairlens.plans import as_of, profitability, recall, sla
 from repairlens.sources.tables import ModelTables
 
 # Default reference date of a cleaning run, and the as-of time used to flag
@@ -128,3 +129,42 @@ def sla_backlog_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return sla.backlog_by_status(t.orders, t.status_history)
+
+
+# Customer recall -------------------------------------------------------------
+
+def customer_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_order_rollup(_tables(spark, data_dir).orders)
+
+
+def previous_completed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.previous_completed_order(_tables(spark, data_dir).orders)
+
+
+def repeat_device_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.repeat_device_issues(_tables(spark, data_dir).orders)
+
+
+def customer_quote_and_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_quote_and_backlog(_tables(spark, data_dir).orders)
+
+
+def latest_customer_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.latest_customer_contact(_tables(spark, data_dir).contacts)
+
+
+def customer_recall_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return recall.customer_recall_snapshot(t.customers, t.companies, t.orders, t.contacts)
+
+
+def recall_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recall.recall_scores(customer_recall_snapshot(spark, data_dir))
+
+
+def recall_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recall.recall_priority_list(recall_scores(spark, data_dir))
+
+
+def recall_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recall.recall_action_summary(recall_scores(spark, data_dir))
