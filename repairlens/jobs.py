@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.operators import costs as cost_ops
 from repairlens.operators import customers as customer_ops
+from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
-from repairlens.plans import as_of, profitability, recall, sla
+from repairlens.plans import as_of, cleaning, profitability, recall, sla
 from repairlens.sources.tables import ModelTables
 
 # Default reference date of a cleaning run, and the as-of time used to flag
@@ -168,3 +169,46 @@ def recall_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return recall.recall_action_summary(recall_scores(spark, data_dir))
+
+
+# Export cleaning ---------------------------------------------------------------
+
+def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_ops.export_header_check(spark, _tables(spark, data_dir).raw_export)
+
+
+def export_field_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_ops.export_field_cleaning(_tables(spark, data_dir).raw_export)
+
+
+def export_value_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_ops.export_value_parsing(_tables(spark, data_dir).raw_export)
+
+
+def export_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_ops.export_row_validation(_tables(spark, data_dir).raw_export)
+
+
+def clean_service_orders(spark: SparkSession, data_dir: str,
+                         reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    return cleaning.sort_clean_export(
+        cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
+    )
+
+
+def export_health_summary(spark: SparkSession, data_dir: str,
+                          reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
+    return cleaning.export_health_summary(clean)
+
+
+def order_health_flags(spark: SparkSession, data_dir: str, as_of_time: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return cleaning.order_health_flags(t.orders, t.companies, as_of_time)
+
+
+def export_to_model_reconciliation(spark: SparkSession, data_dir: str,
+                                   reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return cleaning.export_to_model_reconciliation(cleaning.clean_service_orders(t.raw_export, reference_date),
+                                                   t.orders)
