@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repairlens.operators import costs as cost_ops
 from repairlens.operators import customers as customer_ops
+from repairlens.operators import derive, quality
 from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
 from repairlens.plans import as_of, cleaning, profitability, recall, sla
-from repairlens.sources.tables import ModelTables
+from repairlens.sources.tables import MODEL_TABLES, ModelTables
 
 # Default reference date of a cleaning run, and the as-of time used to flag
 # model orders (the reference date at 23:59).
@@ -212,3 +213,62 @@ def export_to_model_reconciliation(spark: SparkSession, data_dir: str,
     t = _tables(spark, data_dir)
     return cleaning.export_to_model_reconciliation(cleaning.clean_service_orders(t.raw_export, reference_date),
                                                    t.orders)
+
+
+# Derived tables ------------------------------------------------------------------
+
+def assign_service_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.assign_service_terms(_tables(spark, data_dir).orders)
+
+
+def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return derive.price_orders(t.orders, t.price_list)
+
+
+def milestones_to_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.milestones_to_status_events(_tables(spark, data_dir).orders)
+
+
+def split_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.split_order_costs(_tables(spark, data_dir).orders)
+
+
+def conditional_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.conditional_charges(_tables(spark, data_dir).orders)
+
+
+def first_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.first_orders_per_customer(_tables(spark, data_dir).orders)
+
+
+def schedule_follow_ups(spark: SparkSession, data_dir: str,
+                        as_of_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return derive.schedule_follow_ups(t.customers, t.orders, as_of_date)
+
+
+# Data quality --------------------------------------------------------------------
+
+def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _tables(spark, data_dir)
+    return {name: t.table(name) for name in MODEL_TABLES}
+
+
+def model_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.model_table_profile(_all_tables(spark, data_dir))
+
+
+def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_key_report(_all_tables(spark, data_dir))
+
+
+def status_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    clean, _ = quality.status_history_dedup(t.status_history, t.orders)
+    return clean
+
+
+def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.status_consistency_check(t.orders, t.status_history)
