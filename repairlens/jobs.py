@@ -11,14 +11,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repairlens.operators import costs as cost_ops
 from repairlens.operators import customers as customer_ops
 from repairlens.operators import derive, quality
 from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
-from repairlens.plans import as_of, cleaning, profitability, recall, sla
+from repairlens.plans import as_of, cleaning, medallion, profitability, recall, sla
 from repairlens.sources.tables import MODEL_TABLES, ModelTables
+from repairlens.workspace import run_folder
 
 # Default reference date of a cleaning run, and the as-of time used to flag
 # model orders (the reference date at 23:59).
@@ -272,3 +274,44 @@ def status_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return quality.status_consistency_check(t.orders, t.status_history)
+
+
+# Medallion -------------------------------------------------------------------------
+
+def _clean_csv(spark: SparkSession, data_dir: str, reference_date: dt.date) -> str:
+    path = run_folder(spark, "clean-export")
+    clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
+    cleaning.write_clean_export(clean, path)
+    return path
+
+
+def bronze_service_orders(spark: SparkSession, data_dir: str,
+                          reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    return medallion.bronze_service_orders(spark, _clean_csv(spark, data_dir, reference_date))
+
+
+def silver_service_orders(spark: SparkSession, data_dir: str,
+                          reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    return medallion.silver_service_orders(bronze_service_orders(spark, data_dir, reference_date))
+
+
+def gold_daily_operations_kpis(spark: SparkSession, data_dir: str,
+                               reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    silver = silver_service_orders(spark, data_dir, reference_date)
+    return medallion.gold_daily_operations_kpis(silver).orderBy("opened_date")
+
+
+def gold_company_profitability(spark: SparkSession, data_dir: str,
+                               reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    silver = silver_service_orders(spark, data_dir, reference_date)
+    return medallion.gold_company_profitability(silver).orderBy(F.col("approved_revenue_brl").desc_nulls_last())
+
+
+def medallion_publish(spark: SparkSession, data_dir: str, reference_date: dt.date = DEFAULT_REFERENCE_DATE,
+                      namespace: str = "service_ops", table_format: str = "parquet") -> DataFrame:
+    folder = run_folder(spark, "medallion")
+    return medallion.medallion_publish(
+        spark, _tables(spark, data_dir).raw_export, reference_date, namespace,
+        clean_csv_path=f"{folder}/clean_export", table_format=table_format,
+        namespace_location=f"{folder}/warehouse",
+    )
