@@ -129,6 +129,10 @@ def dense_rank_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[tu
     """
     value_cols = [c for c, _ in order]
     sort = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
+    # The input is read three times (sampling, numbering, join back); pin it
+    # once so an expensive upstream plan runs a single time.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     distinct = df.select(*keys, *value_cols).distinct()
     ranked = number_within_key(distinct, keys, sort, name=name, partitions=partitions)
     link = "_seq_rank_link"
