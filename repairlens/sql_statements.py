@@ -30,7 +30,7 @@ def available() -> list[str]:
     return sorted(_index())
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement for ``name`` with its required statements inlined."""
     path = _index().get(name)
     if path is None:
@@ -43,5 +43,5 @@ def reference_sql(name: str) -> str:
     parts = []
     for item in match.group(1).split(","):
         alias, _, dep = item.strip().partition("=")
-        parts.append(f"{alias.strip()} AS (\n{reference_sql(dep.strip())}\n)")
+        parts.append(f"{alias.strip()} AS (\n{sql_statement(dep.strip())}\n)")
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{body}\n)"

@@ -7,8 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-
-
 @pytest.fixture(scope="session")
 def spark():
     from repairlens.session import local_session

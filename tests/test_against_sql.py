@@ -5,7 +5,7 @@ import os
 import pytest
 
 from repairlens import jobs
-from repairlens.reference_sql import available, reference_sql
+from repairlens.sql_statements import available, sql_statement
 from tests.sqlcheck import duck, same_rows
 
 NAMES = [n for n in available() if hasattr(jobs, n)]
@@ -22,5 +22,5 @@ def dataset(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, dataset, name):
     path, con = dataset
-    problems = same_rows(getattr(jobs, name)(spark, path), con, reference_sql(name))
+    problems = same_rows(getattr(jobs, name)(spark, path), con, sql_statement(name))
     assert not problems, problems
