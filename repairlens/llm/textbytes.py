@@ -14,7 +14,7 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 #: White space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Every ASCII character but digits and letters.
-PUNCTUATION = np.isin(np.arange(256), [*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+PUNCTUATION = np.isin(np.arange(256), [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 _powers: dict[str, np.ndarray] = {}
 
