@@ -161,3 +161,15 @@ def score_quality(docs: DataFrame, model: AttentionPool, id_column: str = "doc_i
 
     named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return named.mapInArrow(run, "id long, score double")
+
+
+def keep_good(docs: DataFrame, model: AttentionPool, least: float = 0.3, text_column: str = "text") -> DataFrame:
+    """The rows of `docs` whose text has at least the given score, with all their columns."""
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch, text_column):
+                yield some.select(columns).filter(pa.array(model.score(*passages(some.column(text_column))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from repairlens.llm.textbytes import slices, text_buffers
 
 #: Spark's type of a text's spans, each from its first byte to the byte after its last.
 SPANS = "array<struct<start:long,end:long>>"
@@ -35,10 +42,10 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.
 
 
 def marked_bytes(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """Marks of all bytes that the spans of each text cover. Null spans cover nothing."""
-    flat = spans.flatten()
-    texts = np.repeat(offsets[:-1], np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
-    starts, ends = (flat.field(x).to_numpy(zero_copy_only=False).astype(np.int64) + texts for x in ("start", "end"))
+    """Marks of all bytes that the spans of each text cover. Null spans cover nothing; none reaches beyond its text."""
+    flat, counts = spans.flatten(), spans.value_lengths().fill_null(0).to_numpy()
+    texts, limits = np.repeat(offsets[:-1], counts), np.repeat(offsets[1:], counts)
+    starts, ends = (np.minimum(flat.field(x).to_numpy() + texts, limits) for x in ("start", "end"))
     return cover(int(offsets[-1]), starts, ends)
 
 
@@ -60,3 +67,23 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Texts from their bytes end to end."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data.tobytes())]
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Take the given spans (id, spans) out of the texts of `docs`, which keeps its rows and columns.
+
+    A character of which a span covers only some bytes stays. Rows without spans are left as they are.
+    """
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch, text_column):
+                data, offsets = text_buffers(some.column(text_column))
+                marked = whole_characters(data, marked_bytes(some.column("_spans"), offsets))
+                left = strings(*kept_bytes(data, offsets, marked))
+                left = pc.if_else(pc.is_valid(some.column(text_column)), left, None)
+                yield pa.RecordBatch.from_arrays([left if x == text_column else some.column(x) for x in columns], columns)
+
+    found = spans.select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
+    return docs.join(found, docs[id_column] == F.col("_id"), "left").drop("_id").mapInArrow(run, docs.schema)
