@@ -1,8 +1,10 @@
 """Ready-to-run jobs: each takes a session and the folder of model tables.
 
 A job reads the Parquet tables it needs from ``data_dir`` and returns the
-result as a lazy DataFrame; nothing is computed until the caller writes or
-collects it.  Parameters that the business sets per run (reference dates,
+result as a DataFrame.  Most jobs compute nothing until the caller writes or
+collects it.  Jobs that publish a table or write a folder do so at once and
+return what they wrote; global ranks and numbers also take a first pass over
+the data.  Parameters that the business sets per run (reference dates,
 ``k``) take the defaults below.
 """
 
@@ -15,12 +17,13 @@ from pyspark.sql import functions as F
 
 from repairlens.operators import costs as cost_ops
 from repairlens.operators import customers as customer_ops
-from repairlens.operators import derive, quality
+from repairlens.operators import derive, follow_ups, milestones, quality
 from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
-from repairlens.plans import as_of, cleaning, medallion, profitability, recall, sla
+from repairlens.plans import as_of, cleaning, management, medallion, profitability, recall, sla
+from repairlens.sources.sinks import replace_table
 from repairlens.sources.tables import MODEL_TABLES, ModelTables
-from repairlens.workspace import run_folder
+from repairlens.workspace import remove_folder, run_folder
 
 # Default reference date of a cleaning run, and the as-of time used to flag
 # model orders (the reference date at 23:59).
@@ -135,6 +138,43 @@ def backlog_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.backlog_by_status(t.orders, t.status_history)
 
 
+# Management reports ---------------------------------------------------------
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.executive_kpis(t.orders, t.costs)
+
+
+def account_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.account_leakage_report(t.companies, t.orders, t.costs, t.status_history)
+
+
+def recall_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.recall_recovery(t.contacts, t.orders)
+
+
+def daily_backlog_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.daily_backlog_stock(t.status_history, t.orders)
+
+
+def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.status_transition_times(t.status_history, t.orders)
+
+
+def backlog_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.backlog_aging_buckets(t.orders, t.status_history)
+
+
+def quote_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.quote_approval_rate(t.orders, t.companies)
+
+
 # Customer recall -------------------------------------------------------------
 
 def customer_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,14 +229,20 @@ def export_value_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_ops.export_row_validation(_tables(spark, data_dir).raw_export)
+    """Every export row's fate; also publishes the rejected rows as ``export_quarantine``."""
+    judged = replace_table(spark, export_ops.export_row_validation(_tables(spark, data_dir).raw_export),
+                           "export_row_validation")
+    replace_table(spark, judged.filter(~F.col("kept")), "export_quarantine")
+    return judged
 
 
-def clean_service_orders(spark: SparkSession, data_dir: str,
-                         reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    return cleaning.sort_clean_export(
-        cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
-    )
+def clean_service_orders(spark: SparkSession, data_dir: str, reference_date: dt.date = DEFAULT_REFERENCE_DATE,
+                         output: str | None = None) -> DataFrame:
+    """The clean orders, also written as a CSV folder to ``output`` (default: a new folder in the work area)."""
+    clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
+    rows = replace_table(spark, clean, "clean_service_orders")
+    cleaning.write_clean_export(rows, output or run_folder(spark, "clean-export"))
+    return cleaning.sort_clean_export(rows)
 
 
 def export_health_summary(spark: SparkSession, data_dir: str,
@@ -229,7 +275,7 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def milestones_to_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive.milestones_to_status_events(_tables(spark, data_dir).orders)
+    return milestones.milestones_to_status_events(_tables(spark, data_dir).orders)
 
 
 def split_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +293,7 @@ def first_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_follow_ups(spark: SparkSession, data_dir: str,
                         as_of_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
     t = _tables(spark, data_dir)
-    return derive.schedule_follow_ups(t.customers, t.orders, as_of_date)
+    return follow_ups.schedule_follow_ups(t.customers, t.orders, as_of_date)
 
 
 # Data quality --------------------------------------------------------------------
@@ -266,9 +312,11 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without repeats, published as ``order_status_history``; unknown orders go to ``status_quarantine``."""
     t = _tables(spark, data_dir)
-    clean, _ = quality.status_history_dedup(t.status_history, t.orders)
-    return clean
+    clean, unknown = quality.status_history_dedup(t.status_history, t.orders)
+    replace_table(spark, unknown, "status_quarantine")
+    return replace_table(spark, clean, "order_status_history")
 
 
 def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,33 +326,35 @@ def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Medallion -------------------------------------------------------------------------
 
-def _clean_csv(spark: SparkSession, data_dir: str, reference_date: dt.date) -> str:
-    path = run_folder(spark, "clean-export")
-    clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
-    cleaning.write_clean_export(clean, path)
-    return path
-
+# Each layer replaces its table and is read back from it.
 
 def bronze_service_orders(spark: SparkSession, data_dir: str,
                           reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    return medallion.bronze_service_orders(spark, _clean_csv(spark, data_dir, reference_date))
+    file = run_folder(spark, "clean-export")
+    clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
+    cleaning.write_clean_export(clean, file)
+    bronze = replace_table(spark, medallion.bronze_service_orders(spark, file), "bronze_service_orders")
+    remove_folder(spark, file)
+    return bronze
 
 
 def silver_service_orders(spark: SparkSession, data_dir: str,
                           reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    return medallion.silver_service_orders(bronze_service_orders(spark, data_dir, reference_date))
+    bronze = bronze_service_orders(spark, data_dir, reference_date)
+    return replace_table(spark, medallion.silver_service_orders(bronze), "silver_service_orders")
 
 
 def gold_daily_operations_kpis(spark: SparkSession, data_dir: str,
                                reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    silver = silver_service_orders(spark, data_dir, reference_date)
-    return medallion.gold_daily_operations_kpis(silver).orderBy("opened_date")
+    daily = medallion.gold_daily_operations_kpis(silver_service_orders(spark, data_dir, reference_date))
+    return replace_table(spark, daily, "gold_daily_operations_kpis").orderBy("opened_date")
 
 
 def gold_company_profitability(spark: SparkSession, data_dir: str,
                                reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    silver = silver_service_orders(spark, data_dir, reference_date)
-    return medallion.gold_company_profitability(silver).orderBy(F.col("approved_revenue_brl").desc_nulls_last())
+    companies = medallion.gold_company_profitability(silver_service_orders(spark, data_dir, reference_date))
+    return replace_table(spark, companies, "gold_company_profitability").orderBy(
+        F.col("approved_revenue_brl").desc_nulls_last())
 
 
 def medallion_publish(spark: SparkSession, data_dir: str, reference_date: dt.date = DEFAULT_REFERENCE_DATE,

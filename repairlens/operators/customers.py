@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairlens.functions import is_backlog, micros_between
-from repairlens.operators.sequence import neighbor_within_key
 
 REPEAT_WINDOW_DAYS = 90
 
@@ -38,8 +37,8 @@ def previous_completed_order(orders: DataFrame, days: int = REPEAT_WINDOW_DAYS)
     previous one exactly and the close is at most ``days`` x 24 hours later.
     """
     done = completed_orders(orders).select("order_id", "customer_id", "device_type", "closed_at")
-    linked = neighbor_within_key(done, ["customer_id"], ["closed_at", "order_id"], ["device_type", "closed_at"],
-                                 direction="previous")
+    of_customer = Window.partitionBy("customer_id").orderBy("closed_at", "order_id")
+    linked = done.select("*", *[F.lag(c).over(of_customer).alias(f"previous_{c}") for c in ("device_type", "closed_at")])
     within = micros_between("previous_closed_at", "closed_at") <= F.lit(days * 24 * 3_600_000_000)
     repeat = (F.col("device_type") == F.col("previous_device_type")) & within
     return linked.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repairlens.functions import (
@@ -158,17 +158,34 @@ def export_value_parsing(export: DataFrame) -> DataFrame:
     )
 
 
-def typed_export(export: DataFrame) -> DataFrame:
-    """Every export row with clean text, parsed values, ``notes`` and the reject reason.
+def reject_reason() -> Column:
+    """Why a row is dropped (null if it is valid), over a frame with standardised column names.
 
-    ``reject_reason`` is the first of ``missing_field``, ``negative_amount``
-    and ``bad_sla`` that applies, before deduplication.  Amounts stay
-    ``decimal(18,2)`` here.
+    The first of ``missing_field``, ``negative_amount`` and ``bad_sla`` that
+    applies, before deduplication.  Cleaning never turns text into null, so
+    missing text shows in the raw field.
     """
+    values = parsed_values()
+    missing = values["opened_at"].isNull()
+    for c in ("order_id", "customer_name", "current_status", "company_name"):
+        missing = missing | _field(c).isNull()
+    negative = F.coalesce(values["quoted_amount_brl"] < 0, F.lit(False)) | F.coalesce(
+        values["approved_revenue_brl"] < 0, F.lit(False)
+    )
+    bad_sla = F.coalesce(values["sla_target_hours"] <= 0, F.lit(True))
+    return (
+        F.when(missing, F.lit("missing_field"))
+        .when(negative, F.lit("negative_amount"))
+        .when(bad_sla, F.lit("bad_sla"))
+    )
+
+
+def typed_export(export: DataFrame) -> DataFrame:
+    """Every export row with clean text, parsed values (amounts as decimals), ``notes`` and the reject reason."""
     f, v = cleaned_fields(), parsed_values()
     std = standardize_columns(export)
     notes = F.col("notes") if "notes" in std.columns else F.lit(None).cast("string")
-    typed = std.select(
+    return std.select(
         "export_seq", "export_file",
         *[f[c].alias(c) for c in ("order_id", "customer_name", "phone_number", "company_name", "service_line",
                                   "device_type", "current_status")],
@@ -177,20 +194,14 @@ def typed_export(export: DataFrame) -> DataFrame:
         f["technician_name"].alias("technician_name"), f["city"].alias("city"),
         v["sla_target_hours"].alias("sla_target_hours"),
         notes.alias("notes"),
+        reject_reason().alias("reject_reason"),
     )
-    missing = F.lit(False)
-    for c in ("order_id", "customer_name", "current_status", "opened_at", "company_name"):
-        missing = missing | F.col(c).isNull()
-    negative = F.coalesce(F.col("quoted_amount_brl") < 0, F.lit(False)) | F.coalesce(
-        F.col("approved_revenue_brl") < 0, F.lit(False)
-    )
-    bad_sla = F.coalesce(F.col("sla_target_hours") <= 0, F.lit(True))
-    reason = (
-        F.when(missing, F.lit("missing_field"))
-        .when(negative, F.lit("negative_amount"))
-        .when(bad_sla, F.lit("bad_sla"))
-    )
-    return typed.withColumn("reject_reason", reason)
+
+
+def _judged(export: DataFrame) -> DataFrame:
+    """Order id and reject reason of every export row, without its other fields."""
+    return standardize_columns(export).select(
+        "export_seq", "export_file", _field("order_id").alias("order_id"), reject_reason().alias("reject_reason"))
 
 
 def export_row_validation(export: DataFrame) -> DataFrame:
@@ -198,22 +209,23 @@ def export_row_validation(export: DataFrame) -> DataFrame:
 
     The kept row of an order is its last valid row in landing order
     (``export_seq``); a valid row followed by an invalid one stays kept.
+    Invalid rows are each a group of their own, so missing ids do not meet in
+    one task.
     """
-    typed = typed_export(export)
-    last_valid = (
-        typed.filter(F.col("reject_reason").isNull())
-        .groupBy("order_id")
-        .agg(F.max("export_seq").alias("_last_seq"))
-    )
-    reason = F.when(
-        F.col("reject_reason").isNull() & (F.col("export_seq") < F.col("_last_seq")), F.lit("superseded")
-    ).otherwise(F.col("reject_reason"))
-    return (
-        typed.select("export_seq", "export_file", "order_id", "reject_reason")
-        .join(last_valid, "order_id", "left")
-        .withColumn("reject_reason", reason)
-        .select("export_seq", "export_file", "order_id", "reject_reason", F.col("reject_reason").isNull().alias("kept"))
-    )
+    valid = F.col("reject_reason").isNull()
+    of_order = Window.partitionBy(F.when(valid, F.col("order_id")), F.when(~valid, F.col("export_seq")))
+    superseded = valid & (F.col("export_seq") < F.max("export_seq").over(of_order))
+    reason = F.when(superseded, F.lit("superseded")).otherwise(F.col("reject_reason"))
+    return _judged(export).withColumn("reject_reason", reason).withColumn("kept", F.col("reject_reason").isNull())
+
+
+def last_valid_rows(export: DataFrame) -> DataFrame:
+    """The export rows that stay, one per order: its last valid row in landing order, still as text.
+
+    They are found on narrow columns, so that only they need cleaning.
+    """
+    last = _judged(export).filter(F.col("reject_reason").isNull()).groupBy("order_id").agg(F.max("export_seq").alias("export_seq"))
+    return export.join(last.select("export_seq"), "export_seq", "left_semi")
 
 
 def latest_valid_rows(typed: DataFrame) -> DataFrame:

@@ -1,21 +1,16 @@
-"""Ordered operations (numbering, previous/next row, dense rank) that stay
-balanced when one key holds a large share of the rows.
-
-A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
-a key holding a third of the data becomes a straggler.  Here rows are instead
-numbered 1..N in the global order ``(key, order)``:
-
-1. range-partition and sort on ``(key, order)``, which splits a hot key over
-   many tasks, and pin that layout with a reliable ``checkpoint()`` in the
-   session's checkpoint folder (range bounds come from sampling, so every
-   later read must see the same layout);
-2. a row's number is its position inside its partition plus the row count
-   of all earlier partitions; the count table has one row per partition.
-
-The previous (or next) row of the same key is then an equi-join on
-``number - 1`` (or ``+ 1``), and the position within a key subtracts the
-key's first number.  Both joins are on unique or aggregated keys, so no task
-receives a whole key.
+"""Numbering and dense ranks that stay balanced when one key holds a large share of the rows.
+
+Rows are numbered 1..N in the global order ``(key, order)``:
+
+1. range-partition and sort on ``(key, order)``, which splits a hot key over many tasks, and pin that layout with a
+   reliable ``checkpoint()`` (range bounds come from sampling, so every later read must see the same layout);
+2. a row's number is its position inside its partition plus the row count of all earlier partitions; the count table has
+   one row per partition.
+
+A row's position within its key subtracts the key's first number.  That number is joined per key and partition, so the
+rows of a hot key stay where they are.  Keys with few rows each, like orders, are better served by a plain window.
+
+Spark removes the checkpoints once they are unreferenced if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
 """
 
 from __future__ import annotations
@@ -41,7 +36,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 def _key_struct(keys: Sequence[str]) -> Column:
     # A struct key is never null and compares nested nulls as equal, so null
     # keys form their own group and joins on it are null-safe.
-    return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
+    return F.struct(*[F.col(k) for k in keys])
 
 
 def _as_sort(order: Sequence[Column | str]) -> list[Column]:
@@ -80,44 +75,18 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = NUM,
     )
 
 
-def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                      name: str = "seq", total_name: str | None = None,
+def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "seq",
                       partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..k, the row's position within its key in ``order``.
-
-    With no keys this numbers the whole frame.  ``total_name``, if given,
-    receives the key's row count.
-    """
-    sort = [F.col(k).asc() for k in keys] + _as_sort(order)
-    numbered = number_rows(df.withColumn(KEY, _key_struct(keys)), sort, NUM, partitions)
-    firsts = numbered.groupBy(KEY).agg(F.min(NUM).alias("_seq_first"), F.count(F.lit(1)).alias("_seq_total"))
-    out = numbered.join(firsts, KEY).withColumn(name, (F.col(NUM) - F.col("_seq_first") + 1).cast("int"))
-    if total_name:
-        out = out.withColumn(total_name, F.col("_seq_total").cast("int"))
-    return out.drop(KEY, NUM, "_seq_first", "_seq_total")
-
-
-def neighbor_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                        values: Sequence[str], direction: str = "previous", prefix: str | None = None,
-                        partitions: int | None = None) -> DataFrame:
-    """Add the values of the previous (or next) row of the same key in ``order``.
-
-    Equivalent to ``lag``/``lead`` over ``Window.partitionBy(keys).orderBy(order)``
-    when ``order`` makes rows of a key distinct.  New columns are named
-    ``prefix + value`` (default ``previous_`` or ``next_``).
-    """
-    if direction not in ("previous", "next"):
-        raise ValueError("direction must be 'previous' or 'next'")
-    prefix = prefix if prefix is not None else f"{direction}_"
+    """Add ``name`` = 1..k, the row's position within its key in ``order`` (with no keys, within the whole frame)."""
+    if not keys:
+        return number_rows(df, order, name, partitions)
     sort = [F.col(k).asc() for k in keys] + _as_sort(order)
-    numbered = number_rows(df.withColumn(KEY, _key_struct(keys)), sort, NUM, partitions)
-    step = 1 if direction == "previous" else -1
-    other = numbered.select(
-        (F.col(NUM) + F.lit(step)).alias(NUM),
-        F.col(KEY),
-        *[F.col(v).alias(prefix + v) for v in values],
-    )
-    return numbered.join(other, [NUM, KEY], "left").drop(NUM, KEY)
+    numbered = number_rows(df.withColumn(KEY, _key_struct(keys)), sort, NUM, partitions).withColumn(
+        _PID, F.spark_partition_id())
+    parts = numbered.groupBy(KEY, _PID).agg(F.min(NUM).alias("_seq_first"))  # a few rows per key
+    firsts = parts.withColumn("_seq_first", F.min("_seq_first").over(Window.partitionBy(KEY)))
+    joined = numbered.join(firsts, [KEY, _PID])
+    return joined.withColumn(name, F.col(NUM) - F.col("_seq_first") + 1).drop(KEY, NUM, _PID, "_seq_first")
 
 
 def dense_rank_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]],
@@ -134,7 +103,7 @@ def dense_rank_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[tu
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
     distinct = df.select(*keys, *value_cols).distinct()
-    ranked = number_within_key(distinct, keys, sort, name=name, partitions=partitions)
+    ranked = number_within_key(distinct, keys, sort, name, partitions).withColumn(name, F.col(name).cast("int"))
     link = "_seq_rank_link"
     ranked = ranked.select(F.struct(*[F.col(c) for c in [*keys, *value_cols]]).alias(link), name)
     return (

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairlens.functions import micros_between
 from repairlens.functions.timecalc import MICROS_PER_HOUR, hours_decimal
-from repairlens.operators.sequence import neighbor_within_key, number_within_key
+from repairlens.operators.sequence import number_rows
 
 # Statuses whose dwell time the SLA scorecard reports, with their output names.
 WAITING_STAGES = (
@@ -44,15 +44,14 @@ def status_intervals(history: DataFrame, as_of: DataFrame | None = None) -> Data
 
     Events of an order sort by ``status_at`` then ``status_id``; the last one
     runs to the as-of time (by default the latest event of the log).  Adds
-    ``next_status_at``, exact ``micros`` and ``hours``.  Events sharing a
+    ``next_status_at``, ``next_status_name``, exact ``micros`` and ``hours``.  Events sharing a
     minute with a later-id event get zero hours.
     """
-    events = distinct_events(history)
     as_of = as_of if as_of is not None else latest_event_time(history)
-    with_next = neighbor_within_key(events, ["order_id"], ["status_at", "status_id"], ["status_at"],
-                                    direction="next")
-    end = F.coalesce(F.col("next_status_at"), F.col("as_of"))
-    micros = micros_between(F.col("status_at"), end)
+    of_order = Window.partitionBy("order_id").orderBy("status_at", "status_id")
+    with_next = distinct_events(history).withColumn("next_status_at", F.lead("status_at").over(of_order)).withColumn(
+        "next_status_name", F.lead("status_name").over(of_order))
+    micros = micros_between(F.col("status_at"), F.coalesce(F.col("next_status_at"), F.col("as_of")))
     return (
         with_next.crossJoin(F.broadcast(as_of))  # one row
         .withColumn("micros", micros)
@@ -113,11 +112,11 @@ def lifecycle_position(status: str = "status_name") -> F.Column:
 
 def event_sequence(history: DataFrame) -> DataFrame:
     """Number each order's distinct events by time, lifecycle position, then id; flag the last."""
+    of_order = Window.partitionBy("order_id").orderBy("status_at", "_stage", "status_id")
     events = distinct_events(history).withColumn("_stage", lifecycle_position())
-    numbered = number_within_key(events, ["order_id"], ["status_at", "_stage", "status_id"],
-                                 name="sequence_no", total_name="_events")
-    return numbered.select(
-        "status_id", "order_id", "sequence_no", (F.col("sequence_no") == F.col("_events")).alias("is_last")
+    return events.select(
+        "status_id", "order_id", F.row_number().over(of_order).alias("sequence_no"),
+        F.lead("status_id").over(of_order).isNull().alias("is_last"),
     )
 
 
@@ -126,7 +125,7 @@ def sequential_ids(history: DataFrame, prefix: str = "ST", width: int = 5) -> Da
 
     ``ST00001``...; numbers wider than ``width`` are written in full.
     """
-    numbered = number_within_key(history, [], ["order_id", "status_at", "status_id"], name="_seq")
+    numbered = number_rows(history, ["order_id", "status_at", "status_id"], "_seq")
     return numbered.select(
         F.format_string(f"{prefix}%0{width}d", F.col("_seq")).alias("new_status_id"),
         "status_id", "order_id", "status_name", "status_at",

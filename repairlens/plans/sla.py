@@ -95,7 +95,9 @@ def _stage_aggs():
 
 
 def _with_stage_hours(recent: DataFrame, history: DataFrame) -> DataFrame:
-    per_order = time_in_status(status_intervals(history))
+    """Add the hours in each waiting status, from the events of these orders up to the whole log's latest event."""
+    own = history.join(recent.select("order_id"), "order_id", "left_semi")
+    per_order = time_in_status(status_intervals(own, latest_event_time(history)))
     return recent.join(per_order, "order_id", "left")
 
 

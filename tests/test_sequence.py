@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from repairlens.operators.sequence import (
     dense_rank_within_key,
-    neighbor_within_key,
     number_rows,
     number_within_key,
 )
@@ -31,23 +30,12 @@ def test_number_rows_is_gap_free(spark):
 
 def test_number_within_key_matches_row_number(spark):
     df = frame(spark)
-    got = number_within_key(df, ["k"], ["t"], name="seq", total_name="total", partitions=5)
+    got = number_within_key(df, ["k"], ["t"], name="seq", partitions=5)
     w = Window.partitionBy("k").orderBy("t")
-    exp = df.withColumn("seq", F.row_number().over(w)).withColumn("total", F.count("*").over(Window.partitionBy("k")))
+    exp = df.withColumn("seq", F.row_number().over(w))
     assert rows_of(got, got.columns) == rows_of(exp, got.columns)
 
 
-def test_neighbors_match_lag_and_lead(spark):
-    df = frame(spark)
-    w = Window.partitionBy("k").orderBy("t")
-    for direction, fn in (("previous", F.lag), ("next", F.lead)):
-        got = neighbor_within_key(df, ["k"], ["t"], ["t", "v"], direction=direction, partitions=6)
-        exp = df.withColumn(f"{direction}_t", fn("t").over(w)).withColumn(f"{direction}_v", fn("v").over(w))
-        exp = exp.fillna(-1, [f"{direction}_t", f"{direction}_v"])
-        got = got.fillna(-1, [f"{direction}_t", f"{direction}_v"])
-        assert rows_of(got, got.columns) == rows_of(exp, got.columns)
-
-
 def test_dense_rank_matches_builtin(spark):
     df = frame(spark).withColumn("v", F.when(F.col("t") % 11 == 0, None).otherwise(F.col("v")))
     got = dense_rank_within_key(df, ["k"], [("v", True)], name="r", partitions=3)
