@@ -1,9 +1,6 @@
 """Incremental jobs on Structured Streaming.
 
 Landed files are read with ``readStream`` and processed in micro-batches with
-``foreachBatch``.  A job's output table is a folder of per-batch versions
-(``batch_id=N``): batch N merges its rows with the table as of batch N-1 and
-overwrites its own version folder.  A batch replayed after a failure
-therefore rewrites exactly the same rows, and the stream's checkpoint makes a
-restart resume after the last committed batch.
+``foreachBatch``; :mod:`repairlens.streaming.versions` keeps the output tables.
+The stream's checkpoint makes a restart resume after the last committed batch.
 """

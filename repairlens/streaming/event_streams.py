@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repairlens.functions import BACKLOG_STATUSES, month_start
-from repairlens.streaming.versions import DELETED, merge_batch, read_latest, run_available, write_version
+from repairlens.streaming.versions import DELETED, KeyedTable, run_available
+
+GROUP = ["technician_id", "service_line"]
+POOL = ["company_id", "cost_month"]
 
 
 def event_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -28,23 +31,23 @@ def _status_updates(batch: DataFrame) -> DataFrame:
     ordering = F.struct("status_at", "status_id")
     return batch.groupBy("order_id").agg(
         F.max_by(F.struct("status_name", "status_at", "status_id"), ordering).alias("_e"),
-        F.count(F.lit(1)).alias("new_events"),
+        F.collect_set("status_id").alias("seen"),
     ).select("order_id", F.col("_e.status_name").alias("current_status"),
-             F.col("_e.status_at").alias("status_since"), F.col("_e.status_id").alias("last_status_id"),
-             "new_events")
+             F.col("_e.status_at").alias("status_since"), F.col("_e.status_id").alias("last_status_id"), "seen")
 
 
 def _merge_status(updates: DataFrame, current: DataFrame | None) -> DataFrame:
-    cols = ["current_status", "status_since", "last_status_id"]
+    """Keep the later event, and the ids of all events seen, by which a re-sent event is known."""
     if current is None:
-        return updates.select("order_id", *cols, F.col("new_events").alias("events"))
-    old = current.select("order_id", *[F.col(c).alias("old_" + c) for c in cols], F.col("events").alias("old_events"))
+        return updates
+    cols = ["current_status", "status_since", "last_status_id"]
+    old = current.select("order_id", *[F.col(c).alias("old_" + c) for c in [*cols, "seen"]])
     j = updates.join(old, "order_id", "left")
     newer = F.col("old_status_since").isNull() | _later("", "old_", ["status_since", "last_status_id"])
     return j.select(
         "order_id",
         *[F.when(newer, F.col(c)).otherwise(F.col("old_" + c)).alias(c) for c in cols],
-        (F.col("new_events") + F.coalesce(F.col("old_events"), F.lit(0))).alias("events"),
+        F.array_union("seen", F.coalesce("old_seen", F.array().cast("array<string>"))).alias("seen"),
     )
 
 
@@ -53,20 +56,20 @@ def track_order_status(spark: SparkSession, landing: str, schema: StructType, st
                        files_per_batch: int = 1) -> None:
     """Keep each order's latest event (greatest time, then id) and its distinct event count.
 
-    Re-sent events are dropped by the stream's own deduplication state on
-    ``status_id``.  With ``orders`` and ``backlog_path``, the backlog count of
+    Re-sent events change nothing, however late they come.  With ``orders`` and ``backlog_path``, the backlog count of
     every (technician, line) group touched by the batch is recomputed and
     replaced; groups left with none are deleted.
     """
-    stream = event_stream(spark, landing, schema, files_per_batch).dropDuplicates(["status_id"])
+    stream = event_stream(spark, landing, schema, files_per_batch)
+    statuses = KeyedTable(spark, status_path, ["order_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, status_path, batch_id, _status_updates(batch), ["order_id"], _merge_status)
+        statuses.merge(_status_updates(batch), batch_id, _merge_status)
         if backlog_path is None or orders is None:
             return
         lookup = orders.select("order_id", F.struct("technician_id", "service_line").alias("_grp"))
         touched = batch.select("order_id").distinct().join(lookup, "order_id").select("_grp").distinct()
-        status = read_latest(spark, status_path, ["order_id"], before=batch_id + 1)
+        status = statuses.read(before=batch_id + 1)
         counts = (
             status.filter(F.col("current_status").isin(*BACKLOG_STATUSES))
             .join(lookup, "order_id")
@@ -76,19 +79,18 @@ def track_order_status(spark: SparkSession, landing: str, schema: StructType, st
         gone = touched.join(counts.select("_grp"), "_grp", "left_anti")
         rows = counts.withColumn(DELETED, F.lit(False)).unionByName(
             gone.select("_grp", F.lit(0).cast("bigint").alias("backlog_orders"), F.lit(True).alias(DELETED)))
-        write_version(rows.select("_grp.technician_id", "_grp.service_line", "backlog_orders", DELETED),
-                      backlog_path, batch_id)
+        KeyedTable(spark, backlog_path, GROUP).write(rows.select("_grp.*", "backlog_orders", DELETED), batch_id)
 
     run_available(stream, handle, checkpoint)
 
 
 def read_order_status(spark: SparkSession, status_path: str) -> DataFrame:
-    return read_latest(spark, status_path, ["order_id"]).select(
-        "order_id", "current_status", "status_since", "events")
+    return KeyedTable(spark, status_path, ["order_id"]).read().select(
+        "order_id", "current_status", "status_since", F.size("seen").cast("bigint").alias("events"))
 
 
 def read_backlog(spark: SparkSession, backlog_path: str) -> DataFrame:
-    return read_latest(spark, backlog_path, ["technician_id", "service_line"])
+    return KeyedTable(spark, backlog_path, GROUP).read()
 
 
 CONTACT_COLUMNS = ["contact_id", "contact_type", "contact_channel", "contact_outcome", "contact_at"]
@@ -114,13 +116,13 @@ def track_latest_contact(spark: SparkSession, landing: str, schema: StructType,
                          checkpoint: str, files_per_batch: int = 1) -> None:
     """Keep each customer's latest contact; late older contacts and repeats change nothing."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, contact_path, batch_id, _contact_updates(batch), ["customer_id"], _merge_contacts)
+        KeyedTable(spark, contact_path, ["customer_id"]).merge(_contact_updates(batch), batch_id, _merge_contacts)
 
     run_available(event_stream(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 
 def read_latest_contact(spark: SparkSession, contact_path: str) -> DataFrame:
-    return read_latest(spark, contact_path, ["customer_id"]).select("customer_id", *CONTACT_COLUMNS)
+    return KeyedTable(spark, contact_path, ["customer_id"]).read().select("customer_id", *CONTACT_COLUMNS)
 
 
 def _pool_updates(batch: DataFrame) -> DataFrame:
@@ -147,10 +149,10 @@ def track_overhead_pools(spark: SparkSession, landing: str, schema: StructType,
                          files_per_batch: int = 1) -> None:
     """Add each batch of unlinked ledger entries to its company-month pool, however late it is posted."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, pool_path, batch_id, _pool_updates(batch), ["company_id", "cost_month"], _merge_pools)
+        KeyedTable(spark, pool_path, POOL).merge(_pool_updates(batch), batch_id, _merge_pools)
 
     run_available(event_stream(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 
 def read_pools(spark: SparkSession, pool_path: str) -> DataFrame:
-    return read_latest(spark, pool_path, ["company_id", "cost_month"])
+    return KeyedTable(spark, pool_path, POOL).read()

@@ -11,12 +11,26 @@ from pyspark.sql.types import StructType
 from repairlens.operators.export import header_report, latest_valid_rows, standardize_columns, typed_export
 from repairlens.plans.cleaning import finalize_clean
 from repairlens.plans.medallion import gold_daily_operations_kpis
-from repairlens.streaming.versions import DELETED, read_latest, run_available, write_version
+from repairlens.streaming.versions import DELETED, KeyedTable, run_available, write_version
+
+FILE = "_landed_file"
 
 
 def landed_files(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files landing in ``landing``, a few files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    """A stream over Parquet files landing in ``landing``, a few files per micro-batch, with each row's file."""
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return files.select("*", F.col("_metadata.file_path").alias(FILE))
+
+
+def checked_rows(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch's rows, once the header of each of its files has passed the check.
+
+    The stream reads every file by one schema, in which a column that a file lacks would just be null; so the files are
+    asked themselves.
+    """
+    for (file,) in batch.select(FILE).distinct().collect():  # as many as a batch has files
+        header_report(spark.read.parquet(file).columns)
+    return batch.drop(FILE)
 
 
 def ingest_bronze(spark: SparkSession, landing: str, schema: StructType, bronze_path: str, checkpoint: str,
@@ -26,10 +40,8 @@ def ingest_bronze(spark: SparkSession, landing: str, schema: StructType, bronze_
     A batch whose header lacks a required column stops the stream with
     :class:`~repairlens.operators.export.MissingColumnsError`.
     """
-    header_report(schema.fieldNames())
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = standardize_columns(batch).withColumn("ingested_at", F.current_timestamp())
+        rows = standardize_columns(checked_rows(spark, batch)).withColumn("ingested_at", F.current_timestamp())
         write_version(rows, bronze_path, batch_id)
 
     run_available(landed_files(spark, landing, schema, files_per_batch), handle, checkpoint)
@@ -60,16 +72,18 @@ def merge_export(spark: SparkSession, landing: str, schema: StructType, referenc
     row never inserts, replaces or deletes and goes to the quarantine with
     its reason.  With ``daily_path``, the daily KPI rows of every opening date
     an inserted or changed order lands on or leaves are recomputed from the
-    merged table and replaced; a date left without orders is deleted.
+    merged table and replaced; a date left without orders is deleted.  A file whose
+    header lacks a required column stops the stream.
     """
-    header_report(schema.fieldNames())
+    silver = KeyedTable(spark, silver_path, ["order_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_export(batch)
+        typed = typed_export(checked_rows(spark, batch))
         write_version(typed.filter(F.col("reject_reason").isNotNull()), quarantine_path, batch_id)
-        current = read_latest(spark, silver_path, ["order_id"], before=batch_id)
-        winners = _newer(latest_valid_rows(typed), current)
-        write_version(winners, silver_path, batch_id)
+        latest = latest_valid_rows(typed)
+        current = silver.read(before=batch_id, touched=latest)
+        winners = _newer(latest, current)
+        silver.write(winners, batch_id)
         if daily_path is None:
             return
         touched = winners.select(F.to_date("opened_at").alias("opened_date"))
@@ -77,15 +91,17 @@ def merge_export(spark: SparkSession, landing: str, schema: StructType, referenc
             left = current.join(winners.select("order_id"), "order_id", "left_semi")
             touched = touched.unionByName(left.select(F.to_date("opened_at").alias("opened_date")))
         touched = touched.distinct()
-        merged = read_latest(spark, silver_path, ["order_id"], before=batch_id + 1)
+        merged = silver.read(before=batch_id + 1)
+        if merged is None:
+            return
         clean = finalize_clean(merged, reference_date).join(touched, F.to_date("opened_at").eqNullSafe(
             F.col("opened_date")), "left_semi")
         fresh = _daily_rows(clean)
         gone = touched.join(fresh.select("opened_date"), "opened_date", "left_anti")
         deletions = gone.select(
             "opened_date", *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in fresh.columns[1:]])
-        write_version(fresh.withColumn(DELETED, F.lit(False)).unionByName(deletions.withColumn(DELETED, F.lit(True))),
-                      daily_path, batch_id)
+        KeyedTable(spark, daily_path, ["opened_date"]).write(
+            fresh.withColumn(DELETED, F.lit(False)).unionByName(deletions.withColumn(DELETED, F.lit(True))), batch_id)
 
     run_available(landed_files(spark, landing, schema, files_per_batch), handle, checkpoint)
 
@@ -102,9 +118,9 @@ def _daily_rows(clean: DataFrame) -> DataFrame:
 
 def read_silver(spark: SparkSession, silver_path: str, reference_date: dt.date | str) -> DataFrame:
     """The merged clean order table."""
-    return finalize_clean(read_latest(spark, silver_path, ["order_id"]), reference_date)
+    return finalize_clean(KeyedTable(spark, silver_path, ["order_id"]).read(), reference_date)
 
 
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
     """The incrementally maintained daily KPI table."""
-    return read_latest(spark, daily_path, ["opened_date"])
+    return KeyedTable(spark, daily_path, ["opened_date"]).read()

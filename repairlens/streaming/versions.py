@@ -1,60 +1,90 @@
-"""Keyed tables stored as per-batch versions, for exactly-once streaming upserts."""
+"""Tables kept current by micro-batches, with exactly-once results after a replay or restart.
+
+Batch N writes its own folder ``batch_id=N``, which a replay of the batch writes again with the same rows.  In a table
+with keys, rows are further split into a fixed number of buckets by key, so that a batch reads only the buckets it
+touches, and every few batches the whole table is written as a snapshot, so that older batches need not be read again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
 DELETED = "_deleted"
+BUCKET = "_bucket"
+BUCKETS = 32
 
 
 def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the version folder of ``batch_id`` with ``rows`` (idempotent on replay)."""
+    """Replace the rows that batch ``batch_id`` appended to the table at ``path``."""
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def _read_versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files or folders that fit a path pattern; other trouble with the file system is an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getName() for status in found or ()]
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None,
-                keep_deleted: bool = False) -> DataFrame | None:
-    """The current row per key: the one from the newest version (optionally older than ``before``).
+class KeyedTable:
+    """A table with one row per key, to which each batch writes the rows it changes.
 
-    Returns None while the table has no version yet.  Rows flagged deleted
-    are dropped unless ``keep_deleted``.  One ``max_by`` aggregation per key,
-    with partial aggregation before the shuffle.
-    """
-    versions = _read_versions(spark, path)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col(BATCH) < before)
-    payload = [c for c in versions.columns if c not in keys and c != BATCH]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("_v")).select(
-        *keys, "_v.*")
-    if DELETED in latest.columns and not keep_deleted:
-        latest = latest.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
-    return latest
-
-
-def merge_batch(spark: SparkSession, path: str, batch_id: int, updates: DataFrame, keys: Sequence[str],
-                combine: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
-    """Write ``combine(updates, current)`` as version ``batch_id`` and return it.
-
-    ``current`` is the table as of the previous batch (None before the first).
+    A row with a true ``_deleted`` removes its key.
     """
-    current = read_latest(spark, path, keys, before=batch_id)
-    merged = combine(updates, current)
-    write_version(merged, path, batch_id)
-    return merged
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 10):
+        self.spark, self.path, self.keys, self.snapshot_every = spark, path.rstrip("/"), list(keys), snapshot_every
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+
+    def _part(self, name: str) -> DataFrame | None:
+        folder = f"{self.path}/{name}"
+        return self.spark.read.parquet(folder) if _matches(self.spark, f"{folder}/{BATCH}=*/{BUCKET}=*") else None
+
+    def read(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame | None:
+        """The current row of each key (None if there never was one), as of the start of batch ``before``.
+
+        With ``touched``, only the buckets that hold its keys are read.
+        """
+        snapshots = [int(name.split("=")[1]) for name in _matches(self.spark, f"{self.path}/snapshots/{BATCH}=*")
+                     if _matches(self.spark, f"{self.path}/snapshots/{name}/_SUCCESS")]
+        newest = max((n for n in snapshots if before is None or n < before), default=-1)
+        parts = [(self._part("snapshots"), F.col(BATCH) == newest), (self._part("changes"), F.col(BATCH) > newest)]
+        found = [rows.filter(wanted) for rows, wanted in parts if rows is not None]
+        if not found:
+            return None
+        rows = found[0] if len(found) == 1 else found[0].unionByName(found[1], allowMissingColumns=True)
+        if before is not None:
+            rows = rows.filter(F.col(BATCH) < before)
+        if touched is not None:
+            buckets = [row[0] for row in touched.select(self._bucket()).distinct().collect()]  # at most BUCKETS
+            rows = rows.filter(F.col(BUCKET).isin(buckets))
+        payload = [c for c in rows.columns if c not in (*self.keys, BATCH, BUCKET)]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("_v")).select(*self.keys, "_v.*")
+        if DELETED in latest.columns:
+            latest = latest.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
+        return latest
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            f"{self.path}/{name}/{BATCH}={batch_id}")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that batch ``batch_id`` changes, and a snapshot when one is due."""
+        self._write(rows, "changes", batch_id)
+        if batch_id % self.snapshot_every == self.snapshot_every - 1:
+            whole = self.read(before=batch_id + 1)
+            if whole is not None:
+                self._write(whole, "snapshots", batch_id)
+
+    def merge(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
+        """Store ``combine(updates, current rows of the touched buckets)``."""
+        self.write(combine(updates, self.read(before=batch_id, touched=updates)), batch_id)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -2,13 +2,18 @@
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from repairlens.operators.customers import latest_customer_contact
 from repairlens.operators.costs import company_monthly_unlinked_costs
 from repairlens.sources.tables import read_table
 from repairlens.streaming import event_streams, export_stream
+from repairlens.operators.status_log import latest_event
 from repairlens.plans.cleaning import clean_service_orders
+from repairlens.plans.medallion import gold_daily_operations_kpis
+from repairlens.streaming.versions import KeyedTable
 
 
 def land(df, order_col, landing, first_half):
@@ -51,8 +56,52 @@ def test_silver_merge_equals_batch_cleaning(spark, data_root, scratch_dir):
         land(raw, "export_seq", f"{scratch_dir}/landing", first)
         export_stream.merge_export(spark, f"{scratch_dir}/landing", raw.schema, "2026-04-15",
                                    f"{scratch_dir}/silver", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck",
-                                   files_per_batch=1)
+                                   daily_path=f"{scratch_dir}/daily")
+        export_stream.ingest_bronze(spark, f"{scratch_dir}/landing", raw.schema, f"{scratch_dir}/bronze", f"{scratch_dir}/ck-bronze")
+    assert rows(export_stream.read_bronze(spark, f"{scratch_dir}/bronze"), raw.columns) == rows(raw, raw.columns)
     got = export_stream.read_silver(spark, f"{scratch_dir}/silver", "2026-04-15")
     exp = clean_service_orders(raw, "2026-04-15")
     cols = ["order_id", "current_status", "opened_at", "approved_revenue_brl", "order_health_flag"]
     assert rows(got, cols) == rows(exp, cols)
+    flag = F.col("order_health_flag")
+    daily = gold_daily_operations_kpis(exp.select(
+        "*", F.to_date("opened_at").alias("opened_date"), (flag == "sla_breached").cast("int").alias("sla_breached_flag"),
+        (flag == "critical_delay").cast("int").alias("critical_delay_flag")))
+    cols = ["opened_date", "orders_opened", "sla_breached_orders", "critical_delay_orders", "active_backlog_orders"]
+    assert rows(export_stream.read_daily(spark, f"{scratch_dir}/daily"), cols) == rows(daily, cols)
+
+
+def test_status_and_backlog_follow_late_and_repeated_events(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "sf0.001")
+    history, orders = (read_table(spark, data, name) for name in ("fact_order_status_history", "fact_service_order"))
+    for first in (True, False):
+        land(history, "status_id", f"{scratch_dir}/events", first)
+        land(history, "status_id", f"{scratch_dir}/events", True)  # everything early is sent again
+        event_streams.track_order_status(spark, f"{scratch_dir}/events", history.schema, f"{scratch_dir}/status",
+                                         f"{scratch_dir}/ck", orders=orders, backlog_path=f"{scratch_dir}/backlog")
+    last = latest_event(history)
+    cols = ["order_id", "current_status", "status_since", "events"]
+    assert rows(event_streams.read_order_status(spark, f"{scratch_dir}/status"), cols) == rows(last, cols)
+    backlog = last.filter(F.col("current_status").isin("awaiting_part", "in_repair", "ready_for_pickup")).join(orders, "order_id")
+    want = backlog.groupBy("technician_id", "service_line").agg(F.count("*").alias("backlog_orders"))
+    assert rows(event_streams.read_backlog(spark, f"{scratch_dir}/backlog"), want.columns) == rows(want, want.columns)
+
+
+def test_a_file_without_a_required_column_stops_the_stream(spark, data_root, scratch_dir):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "service_orders_raw").limit(5)
+    raw.drop("order_id", "city").write.parquet(f"{scratch_dir}/landing")
+    with pytest.raises(PySparkException, match="missing required columns: city, order_id"):
+        export_stream.ingest_bronze(spark, f"{scratch_dir}/landing", raw.schema, f"{scratch_dir}/bronze", f"{scratch_dir}/ck")
+
+
+def test_snapshots_and_replays_keep_the_current_rows(spark, scratch_dir):
+    table, want = KeyedTable(spark, f"{scratch_dir}/table", ["k"], snapshot_every=3), {}
+    assert table.read() is None
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6):
+        changed = {(batch * 7 + i) % 20: batch for i in range(5)}
+        want |= changed
+        table.write(spark.createDataFrame([(k, v, k == 3) for k, v in changed.items()], "k int, v int, _deleted boolean"), batch)
+        want.pop(3, None)
+        assert {r.k: r.v for r in table.read().collect()} == want
+    touched = spark.createDataFrame([(1,)], "k int")
+    assert {r.k: r.v for r in table.read(touched=touched).collect()}.get(1) == want.get(1)
