@@ -21,6 +21,7 @@ from repairlens.operators import derive, follow_ups, milestones, quality
 from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
 from repairlens.plans import as_of, cleaning, management, medallion, profitability, recall, sla
+from repairlens.sources import exports
 from repairlens.sources.sinks import replace_table
 from repairlens.sources.tables import MODEL_TABLES, ModelTables
 from repairlens.workspace import remove_folder, run_folder
@@ -245,6 +246,14 @@ def clean_service_orders(spark: SparkSession, data_dir: str, reference_date: dt.
     return cleaning.sort_clean_export(rows)
 
 
+def flatten_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All orders as flat text, also written as a CSV folder to ``output`` (default: a new folder in the work area)."""
+    t = _tables(spark, data_dir)
+    flat = exports.flatten_orders(t.orders, t.customers, t.companies, t.technicians)
+    exports.write_flat_export(flat, output or run_folder(spark, "flat-orders"))
+    return flat
+
+
 def export_health_summary(spark: SparkSession, data_dir: str,
                           reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
     clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)

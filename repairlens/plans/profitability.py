@@ -195,13 +195,16 @@ def weakest_margins(orders: DataFrame, costs: DataFrame, companies: DataFrame, k
     """The ``k`` account and line pairs with the lowest whole-period net margin.
 
     Net profit is revenue minus linked cost minus the whole-period overhead
-    allocated by revenue; pairs without a margin are skipped.  Ties break on
+    allocated by revenue.  A pair has no margin, and is skipped, if its own revenue
+    or its company's sums to 0 or is missing.  Ties break on
     company id, then line.  ``orderBy().limit(k)`` runs as a distributed top-k.
     """
     lines = _whole_period_lines(orders, costs, companies)
     net = F.col("revenue") - F.col("linked_cost") - F.coalesce(F.col("allocated"), F.lit(0))
+    of_company = F.sum("revenue").over(Window.partitionBy("company_id"))  # one row per service line
     scored = lines.withColumn("_net", net).withColumn(
-        "_margin", F.when(F.col("revenue") != 0, F.lit(100) * F.col("_net") / F.col("revenue"))
+        "_margin",
+        F.when((F.col("revenue") != 0) & (of_company != 0), F.lit(100) * F.col("_net") / F.col("revenue")),
     )
     top = (
         scored.filter(F.col("_margin").isNotNull())

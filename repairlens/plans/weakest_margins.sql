@@ -10,7 +10,7 @@ WITH oc AS (
 ), pools AS (
   SELECT company_id, sum(cost_amount) AS pool FROM fact_cost_entry WHERE linked_status = 'unlinked' GROUP BY 1
 ), scored AS (
-  SELECT l.*, CAST(l.revenue AS DOUBLE) - CAST(l.cost AS DOUBLE)
+  SELECT l.*, sum(l.revenue) OVER (PARTITION BY l.company_id) AS company_revenue, CAST(l.revenue AS DOUBLE) - CAST(l.cost AS DOUBLE)
            - coalesce(CAST(coalesce(p.pool, 0) AS DOUBLE) * CAST(l.revenue AS DOUBLE)
                       / nullif(CAST(sum(l.revenue) OVER (PARTITION BY l.company_id) AS DOUBLE), 0), 0) AS net
   FROM lines l LEFT JOIN pools p ON p.company_id = l.company_id
@@ -21,5 +21,5 @@ SELECT CAST(row_number() OVER (ORDER BY m.margin, m.company_id, m.service_line N
        m.company_id, co.company_name, m.service_line, CAST(m.revenue AS DOUBLE) AS revenue, m.net AS net_profit,
        round(m.margin, 2) AS net_margin_pct
 FROM m LEFT JOIN dim_company co ON co.company_id = m.company_id
-WHERE m.margin IS NOT NULL
+WHERE m.margin IS NOT NULL AND m.company_revenue <> 0
 ORDER BY m.margin, m.company_id, m.service_line NULLS LAST LIMIT 1

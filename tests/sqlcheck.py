@@ -18,8 +18,6 @@ def duck(data_dir):
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
@@ -30,12 +28,31 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else f"{v:020.4f}")
+    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float, decimal.Decimal)) else f"{v:020.4f}")
                  for v in row)
 
 
-def same_rows(spark_df, con, sql, tol=0.011, ignore=("ingested_at", "source_file")):
-    """Row multisets equal, floats within ``tol``; returns a list of problems."""
+def _far(a, b):
+    """0 if two values are equal, 1 if they are doubles one cent apart, else 2.
+
+    Decimals compare exactly.  Spark rounds decimals half up and DuckDB rounds doubles by their binary value, so a rounded
+    double may differ by a cent at an exact tie.
+    """
+    if a is None or b is None or isinstance(a, (str, dt.datetime, bool)) or isinstance(b, (str, dt.datetime, bool)):
+        return 0 if a == b else 2
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        return 0 if a == b else 2
+    difference = abs(float(a) - float(b))
+    if difference <= 1e-9 * max(1.0, abs(float(a))):
+        return 0
+    return 1 if isinstance(a, float) and difference <= 0.0100001 else 2
+
+
+def same_rows(spark_df, con, sql, ignore=("ingested_at", "source_file")):
+    """Compare the rows of both results in any order; returns a list of problems.
+
+    One row in 20, or one in all, may hold a double that is a cent off: means of few orders are often exact ties.
+    """
     cols = [c for c in spark_df.columns if c not in ignore]
     got = [tuple(_norm(v) for v in r) for r in spark_df.select(*cols).collect()]
     res = con.execute(sql)
@@ -47,17 +64,10 @@ def same_rows(spark_df, con, sql, tol=0.011, ignore=("ingested_at", "source_file
     exp = [tuple(_norm(r[i]) for i in idx) for r in res.fetchall()]
     if len(got) != len(exp):
         return [f"row count {len(got)} != {len(exp)}"]
-    problems = []
-    for g, e in zip(sorted(got, key=_key), sorted(exp, key=_key)):
-        for c, a, b in zip(cols, g, e):
-            if a is None and b is None:
-                continue
-            if isinstance(a, float) or isinstance(b, float):
-                if a is not None and b is not None and abs(float(a) - float(b)) <= tol:
-                    continue
-            if a != b:
-                problems.append(f"{c}: {a!r} != {b!r}")
-                break
-        if len(problems) > 5:
-            break
-    return problems
+    near, problems = [], []
+    for g, e in zip(sorted(got, key=_key), sorted(exp, key=_key), strict=True):
+        for c, a, b in zip(cols, g, e, strict=True):
+            far = _far(a, b)
+            if far:
+                (near if far == 1 else problems).append(f"{c}: {a!r} != {b!r}")
+    return problems[:6] + (near[:6] if len(near) > max(1, len(got) // 20) else [])
