@@ -174,17 +174,30 @@ def remove_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict(columns)
 
 
+def whole_copies(named: DataFrame, length: int) -> DataFrame:
+    """id and size of each text of at least `length` bytes that a smaller id has too, byte for byte."""
+    size = F.octet_length("text").cast("long")
+    digests = named.filter((size >= length) & F.col("id").isNotNull()).select(
+        "id", size.alias("size"), F.xxhash64("text").alias("mark1"), F.xxhash64(F.lit(1), "text").alias("mark2")
+    )
+    marks = ["size", "mark1", "mark2"]
+    first = digests.groupBy(*marks).agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return digests.join(first, marks).filter("id > first").select("id", "size").distinct()
+
+
 def repeated_spans(
     docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text", most_suffixes: int = 1 << 20
 ) -> DataFrame:
     """id and spans of the documents in which a string of `length` bytes also starts in a document with a smaller id.
 
     Only suffixes at cover positions are sorted, and of these only buckets whose first 16 bytes stand in more than one
-    document. A bucket's suffixes travel with the bytes around them, so that each bucket is settled by itself in bounded
+    document. Whole copies of a document are left out of this, since all of it is repeated. A bucket's suffixes travel with the bytes around them, so that each bucket is settled by itself in bounded
     memory; one with more than most_suffixes documents is settled block by block. Spans of a document may overlap.
     """
     named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    found = named.filter("id is not null").mapInArrow(lambda batches: list_heads(batches, length), "id long, head long")
+    copies = whole_copies(named, length)
+    others = named.join(copies, "id", "left").filter("size is null").select("id", "text")
+    found = others.mapInArrow(lambda batches: list_heads(batches, length), "id long, head long").filter("id is not null")
     bucket = Window.partitionBy("head")
     blocks = F.ceil(2 * F.count("*").over(bucket) / most_suffixes)
     several = F.min("id").over(bucket) < F.max("id").over(bucket)
@@ -198,7 +211,8 @@ def repeated_spans(
         .sortWithinPartitions("head", "cell")
     )
     spans = sorted_suffixes.mapInArrow(lambda batches: sort_buckets(batches, length), "id long, start long, end long")
-    return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
+    return spans.unionByName(whole).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(
