@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from repairlens.llm.spans import SPANS, kept_bytes, marked_bytes, runs, span_lists
-from repairlens.llm.textbytes import BYTE_VALUE, mix, powers, slices, text_buffers
+from repairlens.llm.textbytes import BYTE_VALUE, mix, prefix_hashes, range_hashes, slices, text_buffers
 
 #: Bytes with which the suffixes of a bucket begin.
 HEAD = 16
@@ -30,14 +30,16 @@ def heads(data: np.ndarray) -> np.ndarray:
     return mix(eight[:n] * np.uint64(0x9E3779B97F4A7C15) + mix(eight[8 : n + 8]))
 
 
-def cover_sample(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def cover_sample(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Positions of which every `length` bytes of a text hold one with its head, and the hashes of their heads.
 
+    Also returns the first and last start of the strings that pick each position.
+
     Each string of that length picks its position by its own bytes alone. Equal strings therefore have one at the same
     place, as in a difference cover, wherever they stand in their documents.
     """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = heads(data)
     least = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
     width, reach = length - HEAD + 1, 1
@@ -49,10 +51,11 @@ def cover_sample(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     for back in range(1, length):
         inner = offsets[1:-1] - back
         whole[inner[(inner >= 0) & (inner < len(whole))]] = False
-    picked = np.zeros(len(hashes), bool)
-    picked[(least[whole] & PLACE).astype(np.int64)] = True
-    picked = np.flatnonzero(picked)
-    return picked, hashes[picked]
+    starts = np.flatnonzero(whole)
+    picked = (least[starts] & PLACE).astype(np.int64)  # never falls from one string to the next
+    new = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]])) if len(picked) else picked
+    at = picked[new]
+    return at, hashes[at], starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else at
 
 
 def list_heads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -60,7 +63,7 @@ def list_heads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     for batch in batches:
         for some in slices(batch, "text"):
             data, offsets = text_buffers(some.column("text"))
-            at, found = cover_sample(data, offsets, length)
+            at, found, _, _ = cover_sample(data, offsets, length)
             text = np.searchsorted(offsets, at, "right") - 1
             order = np.lexsort((found, text))
             found, text = found[order], text[order]
@@ -71,13 +74,12 @@ def list_heads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 
 def suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every cover position whose head stands in other documents too, with the bytes around it that can belong to a match."""
-    before = length - HEAD
+    """Every cover position whose head stands in other documents too, with all strings of `length` bytes that picked it."""
     for batch in batches:
         batch = batch.filter(pc.is_valid(batch.column("shared")))
         for some in slices(batch, "text", 2 << 20) if batch.num_rows else ():
             data, offsets = text_buffers(some.column("text"))
-            at, found = cover_sample(data, offsets, length)
+            at, found, first, last = cover_sample(data, offsets, length)
             text = np.searchsorted(offsets, at, "right") - 1
             lists = some.column("shared")
             owner = np.repeat(np.arange(some.num_rows), lists.value_lengths().to_numpy())
@@ -88,10 +90,10 @@ def suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             place = np.minimum(np.searchsorted(wanted[order], here), max(0, len(order) - 1))
             shared = np.flatnonzero(wanted[order][place] == here)
             blocks = known.field("blocks").to_numpy()[order][place][shared]
-            at, found, text = at[shared], found[shared], text[shared]
-            left, right = np.minimum(at - offsets[text], before), np.minimum(offsets[text + 1] - at, length)
-            padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
-            around = padded[at[:, None] + np.arange(before + length)]
+            at, first, last, text = at[shared], first[shared], last[shared], text[shared]
+            sizes = last - first + length
+            edges = np.concatenate([[0], np.cumsum(sizes)])
+            around = data[np.repeat(first - edges[:-1], sizes) + np.arange(edges[-1])]
             # A bucket that is too large for one task is cut into blocks by document, and every two blocks meet once.
             own = np.zeros(len(at), np.int64)
             many = np.flatnonzero(blocks > 1)
@@ -102,39 +104,33 @@ def suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             other = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
             other += (other >= own[row]) & (blocks[row] > 1)
             cell = np.minimum(own[row], other) * blocks[row] + np.maximum(own[row], other)
-            fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(before + length), len(at), [None, pa.py_buffer(around.tobytes())])
+            buffers = [None, pa.py_buffer(edges.astype(np.int32).tobytes()), pa.py_buffer(around.tobytes())]
             columns = {
-                "head": pa.array(found[row].view(np.int64)),
                 "cell": pa.array(cell),
                 "id": ids.take(pa.array(row)),
-                "at": pa.array((at - offsets[text])[row].astype(np.int32)),
-                "left": pa.array(left[row].astype(np.int16)),
-                "right": pa.array(right[row].astype(np.int16)),
-                "around": fixed.cast(pa.binary()).take(pa.array(row)),
+                "start": pa.array((first - offsets[text])[row].astype(np.int32)),
+                "back": pa.array((at - first)[row].astype(np.int16)),
+                "around": pa.Array.from_buffers(pa.binary(), len(at), buffers).take(pa.array(row)),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
 
 def repeated(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """For each suffix, what is covered by strings around it that also stand in a document with a smaller id."""
-    before = length - HEAD
-    ids, at, left, right = (rows.column(x).to_numpy() for x in ("id", "at", "left", "right"))
-    around = np.frombuffer(b"".join(rows.column("around").to_pylist()), np.uint8).reshape(-1, before + length)
-    sums = np.zeros((len(ids), before + length + 1), np.uint64)
-    np.cumsum(BYTE_VALUE[around] * powers("base", before + length), axis=1, out=sums[:, 1:])
-    first, last = np.full(len(ids), length, np.int64), np.full(len(ids), -1, np.int64)
-    for back in range(before + 1):  # the string begins so many bytes before the suffix
-        there = np.flatnonzero((left >= back) & (right >= length - back))
-        begin = before - back
-        name = mix((sums[there, begin + length] - sums[there, begin]) * powers("inverse", before + 1)[begin])
-        order = np.argsort(name)
-        starts = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]])) if len(order) else order
-        least = np.repeat(np.minimum.reduceat(ids[there][order], starts), np.diff(np.append(starts, len(order)))) if len(order) else order
-        later = there[order[least < ids[there][order]]]
-        last[later] = back
-        first[later] = np.minimum(first[later], back)
-    hit = np.flatnonzero(last >= 0)
-    columns = [ids[hit], at[hit] - last[hit], at[hit] + length - first[hit]]
+    """For each suffix, what is covered by its strings that also stand in a document with a smaller id."""
+    ids, start = rows.column("id").to_numpy(), rows.column("start").to_numpy().astype(np.int64)
+    data, offsets = text_buffers(rows.column("around"))
+    sums, strings = prefix_hashes(data, BYTE_VALUE), np.diff(offsets) - length + 1
+    row = np.repeat(np.arange(len(ids)), strings)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    begin = offsets[row] + step
+    name = range_hashes(sums, begin, begin + length)
+    order = np.argsort(name)
+    group = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]]))
+    least = np.repeat(np.minimum.reduceat(ids[row][order], group), np.diff(np.append(group, len(order))))
+    later = np.sort(order[least < ids[row][order]])
+    hit, at = np.unique(row[later], return_index=True)
+    first, last = step[later][at], step[later][np.append(at[1:], len(later)) - 1] if len(at) else at
+    columns = [ids[hit], start[hit] + first, start[hit] + last + length]
     return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "start", "end"])
 
 
@@ -145,8 +141,10 @@ def sort_buckets(batches: Iterator[pa.RecordBatch], length: int, load: int = 40_
         held.append(batch)
         if sum(x.num_rows for x in held) >= load:
             rows = pa.Table.from_batches(held)
-            head, cell = rows.column("head").to_numpy(), rows.column("cell").to_numpy()
-            inner = np.flatnonzero((head != head[-1]) | (cell != cell[-1]))
+            cell = rows.column("cell").to_numpy()
+            data, offsets = text_buffers(rows.column("around"))
+            head = data[(offsets[:-1] + rows.column("back").to_numpy())[:, None] + np.arange(HEAD)]
+            inner = np.flatnonzero((head != head[-1]).any(axis=1) | (cell != cell[-1]))
             end = int(inner[-1]) + 1 if len(inner) else 0
             held = rows.slice(end).combine_chunks().to_batches()
             if end:
@@ -203,12 +201,13 @@ def repeated_spans(
     several = F.min("id").over(bucket) < F.max("id").over(bucket)
     shared = found.select("id", "head", several.alias("several"), F.when(blocks > 2, blocks).otherwise(1).alias("blocks")).filter("several")
     lists = shared.groupBy("id").agg(F.collect_list(F.struct("head", "blocks")).alias("shared"))
-    schema = "head long, cell long, id long, at int, left short, right short, around binary"
+    schema = "cell long, id long, start int, back short, around binary"
+    head = F.substring("around", F.col("back") + 1, F.lit(HEAD))
     sorted_suffixes = (
         named.join(lists, "id", "left")
         .mapInArrow(lambda batches: suffixes(batches, length), schema)
-        .repartition("head", "cell")
-        .sortWithinPartitions("head", "cell")
+        .repartition(head, "cell")
+        .sortWithinPartitions(head, "cell")
     )
     spans = sorted_suffixes.mapInArrow(lambda batches: sort_buckets(batches, length), "id long, start long, end long")
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))

@@ -52,9 +52,9 @@ def test_equal_strings_share_a_cover_position():
     for _ in range(50):
         text = "".join(rng.choices("abc ", k=rng.randrange(100))) + same + "".join(rng.choices("abc ", k=rng.randrange(100)))
         at = text.index(same)
-        positions, _ = cover_sample(*text_buffers(pa.array([text, text])), 50)
+        positions, *_ = cover_sample(*text_buffers(pa.array([text, text])), 50)
         inside = {int(p) - at for p in positions if at <= p <= at + 34}
-        whole, _ = cover_sample(*text_buffers(pa.array([same])), 50)
+        whole, *_ = cover_sample(*text_buffers(pa.array([same])), 50)
         assert {int(p) for p in whole} <= inside
 
 
