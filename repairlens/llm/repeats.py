@@ -17,6 +17,8 @@ from repairlens.llm.textbytes import BYTE_VALUE, mix, prefix_hashes, range_hashe
 #: Bytes with which the suffixes of a bucket begin.
 HEAD = 16
 PLACE = np.uint64((1 << 24) - 1)
+#: Bits of a head's hash that travel. Two heads that share them cost time, not correctness.
+BITS = 48
 
 
 def heads(data: np.ndarray) -> np.ndarray:
@@ -55,7 +57,7 @@ def cover_sample(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     picked = (least[starts] & PLACE).astype(np.int64)  # never falls from one string to the next
     new = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]])) if len(picked) else picked
     at = picked[new]
-    return at, hashes[at], starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else at
+    return at, hashes[at] >> np.uint64(64 - BITS), starts[new], starts[np.append(new[1:], len(starts)) - 1] if len(new) else at
 
 
 def list_heads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -83,13 +85,13 @@ def suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             text = np.searchsorted(offsets, at, "right") - 1
             lists = some.column("shared")
             owner = np.repeat(np.arange(some.num_rows), lists.value_lengths().to_numpy())
-            known = lists.flatten()
-            wanted = mix(known.field("head").to_numpy().view(np.uint64) + mix(owner.astype(np.uint64)))
+            known = lists.flatten().to_numpy()
+            wanted = mix((known & ((1 << BITS) - 1)).astype(np.uint64) + mix(owner.astype(np.uint64)))
             order = np.argsort(wanted)
             here = mix(found + mix(text.astype(np.uint64)))
             place = np.minimum(np.searchsorted(wanted[order], here), max(0, len(order) - 1))
             shared = np.flatnonzero(wanted[order][place] == here)
-            blocks = known.field("blocks").to_numpy()[order][place][shared]
+            blocks = (known >> BITS)[order][place][shared]
             at, first, last, text = at[shared], first[shared], last[shared], text[shared]
             sizes = last - first + length
             edges = np.concatenate([[0], np.cumsum(sizes)])
@@ -197,10 +199,11 @@ def repeated_spans(
     others = named.join(copies, "id", "left").filter("size is null").select("id", "text")
     found = others.mapInArrow(lambda batches: list_heads(batches, length), "id long, head long").filter("id is not null")
     bucket = Window.partitionBy("head")
-    blocks = F.ceil(2 * F.count("*").over(bucket) / most_suffixes)
+    blocks = F.least(F.ceil(2 * F.count("*").over(bucket) / most_suffixes), F.lit((1 << (63 - BITS)) - 1))
     several = F.min("id").over(bucket) < F.max("id").over(bucket)
-    shared = found.select("id", "head", several.alias("several"), F.when(blocks > 2, blocks).otherwise(1).alias("blocks")).filter("several")
-    lists = shared.groupBy("id").agg(F.collect_list(F.struct("head", "blocks")).alias("shared"))
+    with_blocks = F.shiftleft(F.when(blocks > 2, blocks).otherwise(1), BITS) + F.col("head")
+    shared = found.select("id", several.alias("several"), with_blocks.alias("head")).filter("several")
+    lists = shared.groupBy("id").agg(F.collect_list("head").alias("shared"))
     schema = "cell long, id long, start int, back short, around binary"
     head = F.substring("around", F.col("back") + 1, F.lit(HEAD))
     sorted_suffixes = (
