@@ -28,7 +28,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that stand in an earlier document."""
-    return cut_spans(docs, repeated_spans(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    named = docs.withColumnRenamed("doc_id", "id")
+    left = cut_spans(named, repeated_spans(named), id_column="id").withColumnRenamed("id", "doc_id")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

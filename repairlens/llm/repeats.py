@@ -78,12 +78,12 @@ def list_heads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 def suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Every cover position whose head stands in other documents too, with all strings of `length` bytes that picked it."""
     for batch in batches:
-        batch = batch.filter(pc.is_valid(batch.column("shared")))
+        batch = batch.filter(pc.is_valid(batch.column("_shared")))
         for some in slices(batch, "text", 2 << 20) if batch.num_rows else ():
             data, offsets = text_buffers(some.column("text"))
             at, found, first, last = cover_sample(data, offsets, length)
             text = np.searchsorted(offsets, at, "right") - 1
-            lists = some.column("shared")
+            lists = some.column("_shared")
             owner = np.repeat(np.arange(some.num_rows), lists.value_lengths().to_numpy())
             known = lists.flatten().to_numpy()
             wanted = mix((known & ((1 << BITS) - 1)).astype(np.uint64) + mix(owner.astype(np.uint64)))
@@ -185,25 +185,25 @@ def whole_copies(named: DataFrame, length: int) -> DataFrame:
     return digests.join(first, marks).filter("id > first").select("id", "size").distinct()
 
 
-def repeated_spans(
-    docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text", most_suffixes: int = 1 << 20
-) -> DataFrame:
+def repeated_spans(named: DataFrame, length: int = 50, most_suffixes: int = 1 << 20) -> DataFrame:
     """id and spans of the documents in which a string of `length` bytes also starts in a document with a smaller id.
 
+    named has an id and a text. Its other columns stay unused but travel along, so that Spark shuffles the documents once,
+    for this and for a join with its result.
+
     Only suffixes at cover positions are sorted, and of these only buckets whose first 16 bytes stand in more than one
     document. Whole copies of a document are left out of this, since all of it is repeated. A bucket's suffixes travel with the bytes around them, so that each bucket is settled by itself in bounded
     memory; one with more than most_suffixes documents is settled block by block. Spans of a document may overlap.
     """
-    named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    copies = whole_copies(named, length)
-    others = named.join(copies, "id", "left").filter("size is null").select("id", "text")
+    copies = whole_copies(named.select("id", "text"), length)
+    others = named.join(copies.withColumnRenamed("size", "_size"), "id", "left").filter("_size is null")
     found = others.mapInArrow(lambda batches: list_heads(batches, length), "id long, head long").filter("id is not null")
     bucket = Window.partitionBy("head")
     blocks = F.least(F.ceil(2 * F.count("*").over(bucket) / most_suffixes), F.lit((1 << (63 - BITS)) - 1))
     several = F.min("id").over(bucket) < F.max("id").over(bucket)
     with_blocks = F.shiftleft(F.when(blocks > 2, blocks).otherwise(1), BITS) + F.col("head")
     shared = found.select("id", several.alias("several"), with_blocks.alias("head")).filter("several")
-    lists = shared.groupBy("id").agg(F.collect_list("head").alias("shared"))
+    lists = shared.groupBy("id").agg(F.collect_list("head").alias("_shared"))
     schema = "cell long, id long, start int, back short, around binary"
     head = F.substring("around", F.col("back") + 1, F.lit(HEAD))
     sorted_suffixes = (
@@ -228,5 +228,5 @@ def remove_repeats(
     places. An empty table gives no rows, and other columns are ignored.
     """
     named = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_spans(docs, length, id_column, text_column, most_suffixes)
+    spans = repeated_spans(named, length, most_suffixes)
     return named.join(spans, "id", "left").mapInArrow(remove_marked, f"id long, n_bytes long, spans {SPANS}, kept binary")

@@ -10,7 +10,7 @@ def brute_force(docs, size, percent=80):
     """All pairs of whole shingle sets, joined by a plain union-find."""
     sets = {}
     for i, text in docs:
-        w = [x.lower() for x in (text or "").split()]
+        w = (text or "").encode().lower().split()  # bytes: A-Z and ASCII white space only
         sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     root = {i: i for i in sets}
 
@@ -40,7 +40,7 @@ def made_up_documents():
             for _ in range(rng.randrange(0, 1 + len(text) // 20)):
                 copy[rng.randrange(len(copy))] = rng.choice(some)
             docs.append(" ".join(copy))
-    docs += [docs[3].upper(), docs[3].replace(" ", "\n\t"), "one", "ONE", "one two", "", None, "  ", "one two three " * 3000]
+    docs += [docs[3].upper(), docs[3].replace(" ", "\n\t"), "É é\u2003x é", "é É\u2003x é", "one", "ONE", "one two", "", None, "  ", "one two three " * 3000]
     ids = rng.sample(range(10_000), len(docs))
     return list(zip(ids, docs, strict=True))
 
