@@ -27,16 +27,13 @@ FOREIGN_KEYS = (
 def table_profile(name: str, df: DataFrame) -> DataFrame:
     """One row: row count, null and distinct first-column ids, and exact repeated rows."""
     first = F.col(df.columns[0])
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(first.isNull()).alias("null_ids"),
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))  # equal rows once, in one pass over the table
+    return counted.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(first.isNull(), F.col("_copies"))), F.lit(0)).alias("null_ids"),
         F.count_distinct(first).alias("distinct_ids"),
-    )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    return stats.crossJoin(distinct_rows).select(  # two one-row frames
-        F.lit(name).alias("table_name"), "rows", "null_ids", "distinct_ids",
-        (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"),
-    )
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("exact_repeats"),
+    ).select(F.lit(name).alias("table_name"), "rows", "null_ids", "distinct_ids", "exact_repeats")
 
 
 def model_table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 DELETED = "_deleted"
 BUCKET = "_bucket"
-BUCKETS = 32
+BUCKETS = 16
 
 
 def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -71,7 +71,7 @@ class KeyedTable:
         return latest
 
     def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        rows.withColumn(BUCKET, self._bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(
+        rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
             f"{self.path}/{name}/{BATCH}={batch_id}")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
