@@ -105,7 +105,7 @@ class AttentionPool:
             sizes = np.diff(edges)[some]
             parts = np.concatenate([[0], np.cumsum(sizes)])
             take = np.repeat(edges[some] - parts[:-1], sizes) + np.arange(parts[-1])
-            for k, slope in self._slopes(rows[take], parts, labels[some]).items():
+            for k, slope in self._slopes(rows[take].astype(np.float32), parts, labels[some]).items():
                 mean[k] += 0.1 * (slope - mean[k])
                 square[k] += 0.001 * (slope * slope - square[k])
                 root = np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8
@@ -135,7 +135,7 @@ def fit_quality(
 
     def train(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        rows = np.frombuffer(b"".join(table.column("rows").to_pylist()), np.float16).astype(np.float32).reshape(-1, WIDTH)
+        rows = np.frombuffer(b"".join(table.column("rows").to_pylist()), np.float16).reshape(-1, WIDTH)
         sizes = np.array([len(x.as_py()) for x in table.column("rows")]) // (2 * WIDTH)
         model = AttentionPool()
         model.learn(rows, np.concatenate([[0], np.cumsum(sizes)]), table.column("label").to_numpy())

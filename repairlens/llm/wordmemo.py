@@ -14,7 +14,7 @@ class WordLists:
     same lists. compute takes the positions of distinct words and returns their lists end to end and each one's length.
     """
 
-    def __init__(self, bits: int = 21, pool: int = 1 << 23):
+    def __init__(self, bits: int = 20, pool: int = 1 << 21):
         self.mask, self.pool = np.uint64((1 << bits) - 1), pool
         self.clear()
 
