@@ -9,5 +9,5 @@ WITH clock AS (
     AND o.order_status IN ('awaiting_part', 'in_repair', 'ready_for_pickup')
 )
 SELECT technician_id, service_line, count(*) AS open_backlog_orders,
-       count(*) FILTER (WHERE age > 72) AS backlog_over_72h, round(avg(age), 2) AS avg_open_hours
+       count(*) FILTER (WHERE age > 72) AS backlog_over_72h, round(avg(age)::DECIMAL(38, 8), 2) AS avg_open_hours
 FROM recent GROUP BY technician_id, service_line

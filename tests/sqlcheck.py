@@ -51,7 +51,7 @@ def _far(a, b):
 def same_rows(spark_df, con, sql, ignore=("ingested_at", "source_file")):
     """Compare the rows of both results in any order; returns a list of problems.
 
-    One row in 20, or one in all, may hold a double that is a cent off: means of few orders are often exact ties.
+    One value, or one for every 20 rows, may be a double that is a cent off: means of few orders are often exact ties.
     """
     cols = [c for c in spark_df.columns if c not in ignore]
     got = [tuple(_norm(v) for v in r) for r in spark_df.select(*cols).collect()]
