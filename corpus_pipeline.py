@@ -11,7 +11,7 @@ from repairlens.llm.neardup import near_duplicates
 from repairlens.llm.packing import pack_documents
 from repairlens.llm.quality import fit_quality, keep_good
 from repairlens.llm.repeats import repeated_spans
-from repairlens.llm.spans import cut_spans
+from repairlens.llm.spans import cut_own_spans, cut_spans
 from repairlens.workspace import run_folder
 
 
@@ -34,9 +34,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that benchmark items hold too."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("n_hit > 0").select("id", "spans")
-    return cut_spans(docs, found).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages that benchmark items hold too, in each row by itself: repeated ids and null ids make no difference."""
+    others = [x for x in docs.columns if x != "text"]
+    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), carry=others)
+    left = cut_own_spans(found.select("carried.*", "text", "spans")).select(docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,8 @@ def search(batches: Iterator[pa.RecordBatch], phrases: Phrases, shard_bytes: int
                 "items": shard.column("items"),
                 "more": item_lists(texts, phrases.owners[owner], phrases.items, shard.num_rows),
             }
+            if "carried" in shard.schema.names:
+                columns["carried"] = shard.column("carried")
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -122,6 +124,7 @@ def find_contamination(
     item_text_column: str = "text",
     shard_bytes: int = 4 << 20,
     block_bytes: int = 16 << 20,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Where documents repeat `window` consecutive words of a benchmark item, or all of a shorter item.
 
@@ -132,19 +135,24 @@ def find_contamination(
     Returns id, text, n_words, n_hit (words inside any occurrence), items (ids of the items found, as sorted strings) and
     spans (the bytes from the first to the last word of each run of hit words). Repeated documents are separate rows;
     repeated items count once; an item with a null id is searched but not listed. Null and empty texts have no words.
-    Empty tables give no rows, or rows without hits. Other columns are ignored.
+    Empty tables give no rows, or rows without hits. The columns of `docs` that carry names come along in a struct, carried;
+    others are ignored.
     """
     context = docs.sparkSession.sparkContext
     schema = f"id long, text string, n_words long, n_hit long, spans {SPANS}, items array<string>, more array<string>"
+    kept = [F.struct(*carry).alias("carried")] if carry else []
     out = docs.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(text_column).alias("text"),
         F.array().cast(SPANS).alias("spans"),
         F.array().cast("array<string>").alias("items"),
+        *kept,
     )
+    if carry:
+        schema += f", carried {out.schema['carried'].dataType.simpleString()}"
     for items, texts in benchmark_blocks(benchmark, item_column, item_text_column, block_bytes):
         phrases = context.broadcast(Phrases(items, texts, window))
         step = lambda batches, phrases=phrases: search(batches, phrases.value, shard_bytes)
-        found = out.select("id", "text", "spans", "items").mapInArrow(step, schema)
+        found = out.select("id", "text", "spans", "items", *(["carried"] if carry else [])).mapInArrow(step, schema)
         out = found.withColumn("items", F.array_sort(F.array_union("items", "more"))).drop("more")
     return out

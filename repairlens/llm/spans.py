@@ -69,21 +69,27 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Take the given spans (id, spans) out of the texts of `docs`, which keeps its rows and columns.
+def cut_own_spans(docs: DataFrame, spans_column: str = "spans", text_column: str = "text") -> DataFrame:
+    """Take out of each text the spans that its own row holds. The column of spans is dropped; rows and other columns stay.
 
-    A character of which a span covers only some bytes stays. Rows without spans are left as they are.
+    A character of which a span covers only some bytes stays. Rows with null spans are left as they are.
     """
-    columns = docs.columns
+    left_over = docs.drop(spans_column)
+    columns = left_over.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch, text_column):
                 data, offsets = text_buffers(some.column(text_column))
-                marked = whole_characters(data, marked_bytes(some.column("_spans"), offsets))
+                marked = whole_characters(data, marked_bytes(some.column(spans_column), offsets))
                 left = strings(*kept_bytes(data, offsets, marked))
                 left = pc.if_else(pc.is_valid(some.column(text_column)), left, None)
                 yield pa.RecordBatch.from_arrays([left if x == text_column else some.column(x) for x in columns], columns)
 
+    return docs.mapInArrow(run, left_over.schema)
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Take the given spans (id, spans), one row for each id, out of the texts of `docs`, which keeps its rows and columns."""
     found = spans.select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
-    return docs.join(found, docs[id_column] == F.col("_id"), "left").drop("_id").mapInArrow(run, docs.schema)
+    return cut_own_spans(docs.join(found, docs[id_column] == F.col("_id"), "left").drop("_id"), "_spans", text_column)

@@ -39,3 +39,15 @@ def test_stages_take_effect(spark, tmp_path):
     assert got[202].n_chars == len(got[202].text)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(got)
+
+
+def test_benchmark_passages_are_cut_in_every_row(spark, tmp_path):
+    # Invented documents: one stands there three times, one has no id, and one id has two texts.
+    item = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, f"a {item} b", "en")] * 3 + [(None, f"c {item} d", "en"), (2, f"{item} e", None), (2, "a clean text of the same id", "en"), (3, None, "en")]
+    docs = spark.createDataFrame([(*x, None) for x in rows], "doc_id long, text string, lang string, n_chars int")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert left.schema == docs.schema
+    cut = [(i, text and text.replace(item, ""), lang) for i, text, lang in rows]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(((*x, x[1] and len(x[1])) for x in cut), key=str)
