@@ -12,6 +12,8 @@ from repairlens.llm.packing import pack_documents
 from repairlens.llm.quality import fit_quality, keep_good
 from repairlens.llm.repeats import repeated_spans
 from repairlens.llm.spans import cut_own_spans, cut_spans
+from repairlens.operators.sequence import number_rows
+from repairlens.session import ensure_checkpoint_dir
 from repairlens.workspace import run_folder
 
 
@@ -20,16 +22,44 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return keep_good(docs, fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
+def with_keys(docs: DataFrame, name: str) -> tuple[DataFrame, bool]:
+    """Add a number for each distinct pair of doc_id and text, and say whether any pair stands in several rows.
+
+    The first text of an id has the id itself. Further texts of an id, and texts without an id, have numbers above all ids.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    digest = F.xxhash64("text")
+    pairs = docs.select(F.col("doc_id").cast("long").alias("_id"), digest.alias("_digest")).groupBy("_id", "_digest").count().checkpoint()
+    most, last = pairs.agg(F.max("count"), F.max("_id")).first()
+    several = pairs.groupBy("_id").agg(F.min("_digest").alias("_first"), F.count("*").alias("_n")).filter("_n > 1 and _id is not null")
+    further = pairs.join(several, "_id").filter("_digest > _first").select("_id", "_digest")
+    further = further.unionByName(pairs.filter("_id is null").select("_id", "_digest"))
+    keyed = docs.withColumn(name, F.col("doc_id").cast("long"))
+    if not further.isEmpty():
+        numbers = number_rows(further, [F.col("_id").asc_nulls_last(), "_digest"], "_number")
+        same = keyed[name].eqNullSafe(numbers["_id"]) & (digest == numbers["_digest"])
+        above = F.col("_number") + F.lit(last or 0)
+        keyed = keyed.join(numbers, same, "left").withColumn(name, F.coalesce(above, name)).select(*docs.columns, name)
+    return keyed, (most or 0) > 1
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that are nearly the same, keep the one with the smallest id."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of rows whose texts are the same or nearly so, keep one: that with the smallest id.
+
+    This is decided for each row by its id and text. Of rows that repeat both, one stays. If an id has several texts, each
+    is judged by itself; all but one of them, and texts without an id, count as later than every other document.
+    """
+    keyed, repeated = with_keys(docs, "_key")
+    if repeated:
+        keyed = keyed.dropDuplicates(["_key"])
+    copies = near_duplicates(keyed, id_column="_key").filter(~F.col("kept")).select(F.col("id").alias("_key"))
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that stand in an earlier document."""
-    named = docs.withColumnRenamed("doc_id", "id")
-    left = cut_spans(named, repeated_spans(named), id_column="id").withColumnRenamed("id", "doc_id")
+    """Cut passages of 50 bytes or more that stand in an earlier document. Texts that share an id are documents of their own."""
+    named, _ = with_keys(docs, "id")
+    left = cut_spans(named, repeated_spans(named), id_column="id").select(docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -51,3 +51,26 @@ def test_benchmark_passages_are_cut_in_every_row(spark, tmp_path):
     assert left.schema == docs.schema
     cut = [(i, text and text.replace(item, ""), lang) for i, text, lang in rows]
     assert sorted(map(tuple, left.collect()), key=str) == sorted(((*x, x[1] and len(x[1])) for x in cut), key=str)
+
+
+def test_copies_are_dropped_row_by_row(spark, tmp_path):
+    # Invented documents: one repeated under its own id, one id with a near copy and a clean text, and two without an id.
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80))
+    one, two, three, four = (prose() for _ in range(4))
+    rows = [(1, one)] * 3 + [(2, one + " end"), (2, two), (3, three), (None, three), (None, four), (None, four), (4, None), (4, None)]
+    docs = spark.createDataFrame([(*x, "en", 0) for x in rows], "doc_id long, text string, lang string, n_chars int")
+    left = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    assert left.schema == docs.schema
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, four), (4, None)], key=str)
+
+
+def test_texts_of_one_id_are_cut_by_themselves(spark, tmp_path):
+    # Invented documents: only one text of id 2 holds a passage of document 1, and one without an id repeats the other.
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, clean = prose(100), prose(300)
+    rows = [(1, f"1{passage}1"), (2, f"2{passage}2"), (2, clean), (None, f"3{clean}3")]
+    docs = spark.createDataFrame([(*x, "en", 0) for x in rows], "doc_id long, text string, lang string, n_chars int")
+    got = {(r.doc_id, r.text) for r in corpus_pipeline.without_repeats(spark, docs, str(tmp_path)).collect()}
+    assert got == {(1, f"1{passage}1"), (2, "22"), (2, clean), (None, "33")}
