@@ -17,6 +17,8 @@ from repairlens.llm.textbytes import BYTE_VALUE, mix, prefix_hashes, range_hashe
 #: Bytes with which the suffixes of a bucket begin.
 HEAD = 16
 PLACE = np.uint64((1 << 24) - 1)
+#: Bytes of which positions are taken at once, so that each fits into PLACE.
+PIECE = 1 << 24
 #: Bits of a head's hash that travel. Two heads that share them cost time, not correctness.
 BITS = 48
 
@@ -42,6 +44,13 @@ def cover_sample(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     """
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(data) > PIECE:  # pieces overlap by length - 1 bytes, so that each string lies in exactly one
+        pieces = []
+        for start in range(0, len(data) - length + 1, PIECE - length + 1):
+            piece = data[start : start + PIECE]
+            at, found, first, last = cover_sample(piece, np.clip(offsets - start, 0, len(piece)), length)
+            pieces.append((at + start, found, first + start, last + start))
+        return tuple(map(np.concatenate, zip(*pieces, strict=True)))
     hashes = heads(data)
     least = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
     width, reach = length - HEAD + 1, 1

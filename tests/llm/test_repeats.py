@@ -62,3 +62,12 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "abc " * 30), (1, "abc " * 30), (2, "abc " * 30)], "doc_id long, text string")
     assert sorted((r.id, len(r.kept)) for r in remove_repeats(df).collect()) == [(1, 120), (1, 120), (2, 0)]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_passages_far_into_a_long_text(spark):
+    # An invented text of 17 MiB and two short ones, which repeat passages from its end and from around 16 MiB.
+    text = random.Random(4).randbytes(17 << 19).hex()
+    far, across = text[-300:-100], text[(1 << 24) - 60 : (1 << 24) + 60]
+    df = spark.createDataFrame([(1, f"<{far}>"), (2, text), (3, f"<{across}>")], "doc_id long, text string")
+    got = {r.id: [(s.start, s.end) for s in r.spans] for r in remove_repeats(df).collect()}
+    assert got == {1: [], 2: [(len(text) - 300, len(text) - 100)], 3: [(1, 121)]}
