@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repairlens.operators.sequence import number_within_key
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
@@ -25,10 +27,10 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 128) -> DataFrame:
 
     turns has conv_id, turn, role and text. In the view of a speaker, its turns are the assistant's, those of others are
     a named user's, and `system` turns stay as they are; `system` is a speaker of its own only in conversations where no
-    one else speaks. Conversations are cut into parts by turn number, part_turns numbers each, so that a conversation
-    of any length is spread over many rows.
+    one else speaks. Conversations are cut into parts of part_turns turns in order, whatever numbers these have, so that a
+    conversation of any length is spread over many rows. Turns are numbered by a sort over many tasks, which runs at once.
 
-    Returns conv_id, speaker, part (from 0, without gaps only where turn numbers have none), n_turns, text and trained: the
+    Returns conv_id, speaker, part (from 0, without gaps), n_turns, text and trained: the
     character ranges [start, end) that the speaker wrote, each with its closing marker. Turns of one number are ordered
     by role and text, and exact repeated rows count once. A null turn number counts as 0, a null role as `unknown` and a
     null text as empty; null conversation ids form one conversation. An empty table gives no rows, and other columns are
@@ -45,7 +47,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 128) -> DataFrame:
     speakers = (
         roles.join(alone, "conv").filter(~F.col("others") | (F.col("role") != "system")).select("conv", F.col("role").alias("speaker"))
     )
-    parts = said.groupBy("conv", F.floor(F.col("turn") / part_turns).alias("part")).agg(
+    numbered = number_within_key(said, ["conv"], ["turn", "role", "text"], "place")
+    parts = numbered.groupBy("conv", F.floor((F.col("place") - 1) / part_turns).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
     rendered = parts.join(speakers, "conv").withColumn(

@@ -40,3 +40,14 @@ def test_long_and_odd_conversations(spark):
     odd = next(r for r in rows if r.conv_id is None)
     assert (odd.speaker, odd.n_turns, odd.text) == ("unknown", 1, "<|im_start|>assistant\n<|im_end|>\n")
     assert rotate_perspectives(df.limit(0)).count() == 0
+
+
+def test_parts_are_bounded_where_turns_have_no_numbers(spark):
+    # Invented turns without a conversation or a number, and a conversation whose turns all have the same number.
+    made_up = [(None, None, "ab"[i % 2], f"t{i:03}", "x") for i in range(300)] + [(1, 5, "a", f"t{i:03}", "x") for i in range(129)]
+    rows = rotate_perspectives(spark.createDataFrame(made_up, SCHEMA), part_turns=128).collect()
+    sizes = sorted((str(r.conv_id), r.speaker, r.part, r.n_turns) for r in rows)
+    unnumbered = [("None", speaker, part, n) for speaker in "ab" for part, n in enumerate((128, 128, 44))]
+    assert sizes == [("1", "a", 0, 128), ("1", "a", 1, 1), *unnumbered]
+    whole = "".join(r.text for r in sorted(rows, key=lambda r: r.part) if r.conv_id is None and r.speaker == "a")
+    assert whole == render([(0, *x[2:4]) for x in made_up[:300]], "a")[0]
