@@ -1,4 +1,4 @@
-"""Cut out of each document the passages that stand in an earlier one, by sorting suffixes bucket by bucket."""
+"""Cut out of each document the passages that stand in an earlier one, by hashing strings in buckets of suffixes."""
 
 from __future__ import annotations
 
