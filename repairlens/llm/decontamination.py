@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repairlens.llm.fmindex import FMIndex
 from repairlens.llm.spans import SPANS, cover, marked_bytes, runs, span_lists
@@ -122,7 +123,7 @@ def find_contamination(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 1 << 20,
     block_bytes: int = 16 << 20,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -139,7 +140,9 @@ def find_contamination(
     others are ignored.
     """
     context = docs.sparkSession.sparkContext
-    schema = f"id long, text string, n_words long, n_hit long, spans {SPANS}, items array<string>, more array<string>"
+    schema = StructType.fromDDL(
+        f"id long, text string, n_words long, n_hit long, spans {SPANS}, items array<string>, more array<string>"
+    )
     kept = [F.struct(*carry).alias("carried")] if carry else []
     out = docs.select(
         F.col(id_column).cast("long").alias("id"),
@@ -149,7 +152,7 @@ def find_contamination(
         *kept,
     )
     if carry:
-        schema += f", carried {out.schema['carried'].dataType.simpleString()}"
+        schema = schema.add("carried", out.schema["carried"].dataType)
     for items, texts in benchmark_blocks(benchmark, item_column, item_text_column, block_bytes):
         phrases = context.broadcast(Phrases(items, texts, window))
         step = lambda batches, phrases=phrases: search(batches, phrases.value, shard_bytes)

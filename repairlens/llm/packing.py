@@ -160,7 +160,7 @@ def pack_documents(
                 x.clear()
 
         for batch in batches:
-            for some in slices(batch, "text"):
+            for some in slices(batch, "text", 256 << 10):
                 values, edges = encoder.encode(some.column("text"))
                 tokens.append(np.insert(values, edges[1:], end_id).astype("<u4"))
                 counts.append(np.diff(edges) + 1)

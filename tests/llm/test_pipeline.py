@@ -33,7 +33,7 @@ def test_stages_take_effect(spark, tmp_path):
         left.write.parquet(f"{tmp_path}/{name}")
         left = spark.read.parquet(f"{tmp_path}/{name}")
     got = {r.doc_id: r for r in left.collect()}
-    assert set(got) - {205} == {*range(100), 202, 203, 204}
+    assert set(got) == {*range(100), 202, 203, 204}
     assert item not in got[202].text and passage in got[203].text and passage not in got[204].text
     assert all(got[i].text == texts[i] for i in range(100))
     assert got[202].n_chars == len(got[202].text)
@@ -74,3 +74,26 @@ def test_texts_of_one_id_are_cut_by_themselves(spark, tmp_path):
     docs = spark.createDataFrame([(*x, "en", 0) for x in rows], "doc_id long, text string, lang string, n_chars int")
     got = {(r.doc_id, r.text) for r in corpus_pipeline.without_repeats(spark, docs, str(tmp_path)).collect()}
     assert got == {(1, f"1{passage}1"), (2, "22"), (2, clean), (None, "33")}
+
+
+def test_any_further_columns_survive(spark, tmp_path):
+    # Invented documents with columns that stages use as names for their own.
+    rng = random.Random(10)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    one, item = prose(), "one two three four five six seven eight nine ten eleven"
+    rows = [(1, one), (2, one + " end"), (3, f"{prose()} {one[50:200]} {item}"), (4, ""), (5, None), (None, prose()), (6, " \n")]
+    names = ["id", "_key", "spans", "carried", "_row", "_id", "_spans", "a.b"]
+    fields = ", ".join(["doc_id long, text string, n_chars int", *(f"`{x}` string" for x in names)])
+    docs = spark.createDataFrame([(i, text, 0, *(f"{x} of {i}" for x in names)) for i, text in rows], fields)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    written = {i for i, text in rows if text and text.strip()}
+    left = {"quality": written, "near duplicates": {i for i, _ in rows} - {2}}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.schema == docs.schema, name
+        got = {r.doc_id: r for r in got.collect()}
+        assert set(got) == left.get(name, {i for i, _ in rows}), name
+        assert all(r[x] == f"{x} of {i}" for i, r in got.items() for x in names), name
+    pieces = corpus_pipeline.packed(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: r.doc_tokens for r in pieces if r.doc_id in (4, 5)} == {4: 1, 5: 1}
