@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,53 +54,56 @@ def cell_of(pair: str) -> int:
     return (ord(pair[0]) * 251 + ord(pair[1])) % CELLS
 
 
-def prefix_and_pivots(word: str, frequency: np.ndarray) -> tuple[list[int], list[int]]:
+def prefix_and_pivots(word: str, frequency: list[int]) -> tuple[list[int], tuple[int, int]]:
     """Positions of a word's three rarest letter pairs, and of two among them that share no letter.
 
     Pairs that equal the third one belong to the prefix too. One changed letter spoils at most one of the two pivots. The other
     stands in every word one letter away, and in its prefix if that reaches as far in the order of pairs.
     """
-    ranked = sorted((int(frequency[cell_of(word[i : i + 2])]), word[i : i + 2], i) for i in range(len(word) - 1))
-    prefix = [i for *pair, i in ranked if pair <= list(ranked[2][:2])]
-    weight = {i: n for n, _, i in ranked[:3]}
-    # Going from left to right, keep the lightest single pair that ends before here and the lightest two apart.
-    places = sorted(weight)
-    best: tuple[int, list[int]] | None = None
-    for k, place in enumerate(places):
-        before = [(weight[i], i) for i in places[:k] if i + 2 <= place]
-        if before:
-            least, one = min(before)
-            if best is None or least + weight[place] < best[0]:
-                best = least + weight[place], [one, place]
+    pairs = [word[i : i + 2] for i in range(len(word) - 1)]
+    ranked = sorted([(frequency[cell_of(pair)], pair, i) for i, pair in enumerate(pairs)])
+    last = ranked[2][1]
+    prefix = [i for _, _, i in ranked[:3]] + [i for _, pair, i in ranked[3:] if pair == last]
+    # From left to right, add to each pair the lightest one that ends before it.
+    places = sorted([(i, n) for n, _, i in ranked[:3]])
+    best = math.inf, (0, 0)
+    for k, (place, n) in enumerate(places):
+        for i, m in places[:k]:
+            if i + 2 <= place and m + n < best[0]:
+                best = m + n, (i, place)
     return prefix, best[1]
 
 
-def gaps(place: int, letters: int) -> Iterator[tuple[int, int, bool]]:
+@functools.lru_cache(maxsize=1 << 14)
+def gaps(place: int, letters: int) -> list[tuple[int, int, bool]]:
     """Stretches on either side of the pair at `place` in a word of so many letters; also says whether one lies before it."""
     step = max(GAP, -(-letters // 8))
-    for start, end, before in ((0, place, True), (place + 2, letters, False)):
-        yield from ((i, min(i + step, end), before) for i in range(start, max(end, start + 1), step))
+    sides = (0, place, True), (place + 2, letters, False)
+    return [(i, min(i + step, end), before) for start, end, before in sides for i in range(start, max(end, start + 1), step)]
 
 
-def index_keys(word: str, places: list[int]) -> set[str]:
+@functools.lru_cache(maxsize=1 << 14)
+def near_gaps(place: int, letters: int) -> list[tuple[str, int, int]]:
+    """The gaps of words one letter away that keep the pair at `place`, as they lie in a word of so many letters."""
+    found = []
+    for more in (-1, 0, 1):
+        for moved in {0, more}:
+            if 0 <= place + moved <= letters + more - 2:
+                for a, b, before in gaps(place + moved, letters + more):
+                    here = b - more  # where the gap ends in this word
+                    if moved == (more if before else 0) and here >= a and max(b, here) > a:
+                        found.append((f"{letters + more} {a} ", a, here))
+    return found
+
+
+def index_keys(word: str, places: Sequence[int]) -> set[str]:
     """The word with one gap, for each stretch beside the pairs of its prefix."""
     return {f"{len(word)} {a} {word[:a]} {word[b:]}" for place in places for a, b, _ in gaps(place, len(word))}
 
 
-def search_keys(word: str, places: list[int]) -> set[str]:
+def search_keys(word: str, places: Sequence[int]) -> set[str]:
     """The keys that a word one letter away has if it keeps one of these pairs, which then lies at most one letter off."""
-    found = set()
-    for more in (-1, 0, 1):
-        letters = len(word) + more
-        for place in places:
-            for moved in {0, more}:
-                if not 0 <= place + moved <= letters - 2:
-                    continue
-                for a, b, before in gaps(place + moved, letters):
-                    here = b - more  # where the gap ends in this word
-                    if (moved == more if before else moved == 0) and here >= a and max(b, here) > a:
-                        found.add(f"{letters} {a} {word[:a]} {word[here:]}")
-    return found
+    return {f"{name}{word[:a]} {word[b:]}" for place in places for name, a, b in near_gaps(place, len(word))}
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def near_words(words: DataFrame) -> DataFrame:
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
-    frequency = np.zeros(CELLS, np.int64)
+    frequency = [0] * CELLS
     for cell, n in words.mapInArrow(count_pairs, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
         frequency[cell] = n
 
