@@ -22,9 +22,9 @@ from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
 from repairlens.plans import as_of, cleaning, management, medallion, profitability, recall, sla
 from repairlens.sources import exports
-from repairlens.sources.sinks import replace_table
+from repairlens.sources.sinks import published_from, replace_table
 from repairlens.sources.tables import MODEL_TABLES, ModelTables
-from repairlens.workspace import remove_folder, run_folder
+from repairlens.workspace import file_state, run_folder
 
 # Default reference date of a cleaning run, and the as-of time used to flag
 # model orders (the reference date at 23:59).
@@ -339,29 +339,36 @@ def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_service_orders(spark: SparkSession, data_dir: str,
                           reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    """The cleaned export as text. The file that ``source_file`` names stays as long as this version of the table."""
     file = run_folder(spark, "clean-export")
     clean = cleaning.clean_service_orders(_tables(spark, data_dir).raw_export, reference_date)
     cleaning.write_clean_export(clean, file)
-    bronze = replace_table(spark, medallion.bronze_service_orders(spark, file), "bronze_service_orders")
-    remove_folder(spark, file)
-    return bronze
+    return replace_table(spark, medallion.bronze_service_orders(spark, file), "bronze_service_orders", sources=[file])
 
 
 def silver_service_orders(spark: SparkSession, data_dir: str,
                           reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    state = f"{reference_date} {file_state(spark, f'{data_dir}/service_orders_raw.parquet')}"
     bronze = bronze_service_orders(spark, data_dir, reference_date)
-    return replace_table(spark, medallion.silver_service_orders(bronze), "silver_service_orders")
+    return replace_table(spark, medallion.silver_service_orders(bronze), "silver_service_orders", made_from=state)
+
+
+def _current_silver(spark: SparkSession, data_dir: str, reference_date: dt.date) -> DataFrame:
+    """The published silver table if it was made from the export as it is now and for this date, else a new one."""
+    state = f"{reference_date} {file_state(spark, f'{data_dir}/service_orders_raw.parquet')}"
+    current = published_from(spark, "service_ops.silver_service_orders", state)
+    return silver_service_orders(spark, data_dir, reference_date) if current is None else current
 
 
 def gold_daily_operations_kpis(spark: SparkSession, data_dir: str,
                                reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    daily = medallion.gold_daily_operations_kpis(silver_service_orders(spark, data_dir, reference_date))
+    daily = medallion.gold_daily_operations_kpis(_current_silver(spark, data_dir, reference_date))
     return replace_table(spark, daily, "gold_daily_operations_kpis").orderBy("opened_date")
 
 
 def gold_company_profitability(spark: SparkSession, data_dir: str,
                                reference_date: dt.date = DEFAULT_REFERENCE_DATE) -> DataFrame:
-    companies = medallion.gold_company_profitability(silver_service_orders(spark, data_dir, reference_date))
+    companies = medallion.gold_company_profitability(_current_silver(spark, data_dir, reference_date))
     return replace_table(spark, companies, "gold_company_profitability").orderBy(
         F.col("approved_revenue_brl").desc_nulls_last())
 

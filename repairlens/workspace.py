@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,3 +24,16 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that :func:`run_folder` named in this run and that is no longer needed."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files at a path, to see whether they changed; empty if there are none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return ""
+    files, seen = system.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest() if seen else ""
