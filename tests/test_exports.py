@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,30 @@ def test_csv_exports_load_with_their_position(spark, scratch_dir):
         load_order_exports(spark, f"{scratch_dir}/in")
 
 
+def test_a_large_file_is_read_in_ranges(spark, scratch_dir):
+    # Made-up records whose notes hold line breaks, quotes, empty lines and text that looks like records.
+    rng = random.Random(7)
+    notes = ["", "plain", "two\nlines", 'say ""hi""\n\n""', "\n\n\n", "SO9,,,\nSO8,,,", "a\r\nb", "x" * 300 + "\n" + "y" * 300, "é\n🙂"]
+    picked = [rng.choice(notes) for _ in range(400)]
+    os.makedirs(f"{scratch_dir}/in")
+    for name, end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        with open(f"{scratch_dir}/in/{name}", "w", newline="") as out:
+            out.write(REQUIRED + ",notes" + end)
+            for i, note in enumerate(picked):
+                out.write(f'SO{i}' + "," * 14 + (f'"{note}"' if note else "") + end + (end if i % 50 == 0 else ""))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for some in ("700", size):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", some)
+            assert spark.read.text(f"{scratch_dir}/in").rdd.getNumPartitions() > (20 if some == "700" else 0)
+            got = {(r.export_file, r.row_no): (r.order_id, r.notes) for r in load_order_exports(spark, f"{scratch_dir}/in").collect()}
+            want = {(name, i): (f"SO{i - 1}", note.replace('""', '"') or None)
+                    for name in ("unix.csv", "windows.csv") for i, note in enumerate(picked, 1)}
+            assert got == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 @pytest.mark.parametrize(("job", "table"), [
     ("export_row_validation", "export_row_validation"), ("status_history_dedup", "order_status_history"),
     ("silver_service_orders", "silver_service_orders"), ("gold_daily_operations_kpis", "gold_daily_operations_kpis")])
