@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from repairlens.operators import costs as cost_ops
 from repairlens.operators import customers as customer_ops
-from repairlens.operators import derive, follow_ups, milestones, quality
+from repairlens.operators import allocation, derive, follow_ups, milestones, name_matching, quality, working_time
 from repairlens.operators import export as export_ops
 from repairlens.operators import status_log
 from repairlens.plans import as_of, cleaning, management, medallion, profitability, recall, sla
@@ -85,6 +85,16 @@ def report_as_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of.report_as_of_dates(t.orders, t.status_history, t.contacts)
 
 
+def overhead_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return allocation.overhead_postings(t.orders, t.costs)
+
+
+def margin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return management.margin_totals(t.orders, t.costs, t.companies)
+
+
 # Status log and SLA ---------------------------------------------------------
 
 
@@ -134,6 +144,10 @@ def sla_backlog_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sla.sla_backlog_scorecard(t.orders, t.status_history, t.technicians)
 
 
+def working_hours_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    return working_time.working_hours_sla(_tables(spark, data_dir).orders)
+
+
 def backlog_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return sla.backlog_by_status(t.orders, t.status_history)
@@ -215,6 +229,17 @@ def recall_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return recall.recall_action_summary(recall_scores(spark, data_dir))
 
 
+def service_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customer_ops.service_episodes(t.orders, t.costs)
+
+
+def customers_served_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different customers of every span of months, answered from the sketches published as ``monthly_customers``."""
+    sketches = customer_ops.monthly_customer_sketches(_tables(spark, data_dir).orders)
+    return customer_ops.customers_served(replace_table(spark, sketches, "monthly_customers"))
+
+
 # Export cleaning ---------------------------------------------------------------
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +250,11 @@ def export_field_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_ops.export_field_cleaning(_tables(spark, data_dir).raw_export)
 
 
+def export_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return name_matching.export_name_matching(export_ops.export_field_cleaning(t.raw_export), t.companies, t.customers)
+
+
 def export_value_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_ops.export_value_parsing(_tables(spark, data_dir).raw_export)
 
@@ -305,6 +335,11 @@ def schedule_follow_ups(spark: SparkSession, data_dir: str,
     return follow_ups.schedule_follow_ups(t.customers, t.orders, as_of_date)
 
 
+def follow_up_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return follow_ups.plan_within_capacity(follow_ups.due_contacts(t.orders, t.customers))
+
+
 # Data quality --------------------------------------------------------------------
 
 def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repairlens.functions import is_backlog, micros_between
+from repairlens.functions.timecalc import MICROS_PER_HOUR
+from repairlens.operators.costs import linked_order_costs
 
 REPEAT_WINDOW_DAYS = 90
 
@@ -72,3 +74,42 @@ def latest_customer_contact(contacts: DataFrame) -> DataFrame:
     return contacts.groupBy("customer_id").agg(
         F.max_by(payload, F.struct("contact_at", "contact_id")).alias("_c")
     ).select("customer_id", "_c.*")
+
+
+def service_episodes(orders: DataFrame, costs: DataFrame, gap_days: int = 90) -> DataFrame:
+    """Each customer's orders in episodes: an order opened at most ``gap_days`` after the one before belongs to the same.
+
+    All orders count, across companies and devices.  Revenue and linked cost are 0 where there is nothing to add.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("opened_at", "order_id")
+    gap = micros_between(F.lag("opened_at").over(in_order), "opened_at")
+    begins = F.when(gap <= gap_days * 24 * MICROS_PER_HOUR, 0).otherwise(1)
+    rows = orders.join(linked_order_costs(costs).select("order_id", "linked_cost"), "order_id", "left")
+    rows = rows.withColumn("_begins", begins).withColumn("_episode", F.sum("_begins").over(in_order))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c)
+    return rows.withColumnRenamed("approved_revenue", "revenue").groupBy("customer_id", "_episode").agg(
+        F.min("opened_at").alias("started_at"), F.max("opened_at").alias("last_opened_at"), F.max("closed_at").alias("ended_at"),
+        F.count("*").alias("orders"), F.count("closed_at").alias("closed_orders"), total("revenue"), total("linked_cost"),
+    ).drop("_episode")
+
+
+def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
+    """A sketch of the customers served in each month (16 KB at most), for every month from the first to the last."""
+    served = completed_orders(orders).groupBy(F.trunc(F.to_date("closed_at"), "month").alias("month")).agg(
+        F.hll_sketch_agg("customer_id", F.lit(14)).alias("customers"))
+    months = served.agg(F.min("month").alias("a"), F.max("month").alias("b")).filter("a is not null").select(
+        F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
+    return months.join(served, "month", "left")
+
+
+def customers_served(sketches: DataFrame) -> DataFrame:
+    """How many different customers were served in each span of months, from the months' sketches alone.
+
+    The number is within 1 % in two thirds of all cases; few customers are counted exactly.
+    """
+    since = Window.partitionBy("first_month").orderBy("month")
+    first = F.min("month").over(Window.partitionBy(F.lit(1)))  # a row for each month
+    spans = sketches.withColumn("_first", first).withColumn("first_month", F.explode(F.expr("sequence(_first, month, interval 1 month)")))
+    spans = spans.withColumn("_all", F.hll_union_agg("customers").over(since))
+    return spans.select("first_month", F.col("month").alias("last_month"),
+                        F.coalesce(F.hll_sketch_estimate("_all"), F.lit(0)).cast("double").alias("customers"))

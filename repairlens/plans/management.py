@@ -168,3 +168,32 @@ def quote_approval_rate(orders: DataFrame, companies: DataFrame) -> DataFrame:
     return quoted.join(companies.select("company_id", "company_name"), "company_id", "left").select(
         "company_id", "company_name", "quote_month", "quoted_orders", "approved_orders", "pending_orders",
         _percent(F.col("approved_orders"), F.col("quoted_orders")).alias("approval_rate_pct"))
+
+
+#: Columns of each level of the margin totals.
+MARGIN_LEVELS = {
+    "total": [], "month": ["month"], "region": ["region"], "service_line": ["service_line"],
+    "account": ["region", "company_id"], "detail": ["month", "region", "company_id", "service_line"],
+}
+
+
+def margin_totals(orders: DataFrame, costs: DataFrame, companies: DataFrame) -> DataFrame:
+    """Closed orders, customers, revenue, linked cost and margin at every level, in one pass.
+
+    Columns outside a row's level are null, and null values within it are a group of their own.
+    """
+    columns = MARGIN_LEVELS["detail"]
+    closed = orders.filter(F.col("closed_at").isNotNull()).join(linked_order_costs(costs).select("order_id", "linked_cost"), "order_id", "left")
+    # Totals per customer first, so that fewer rows are repeated for the levels.
+    lines = closed.groupBy("company_id", "service_line", month_start("closed_at").alias("month"), "customer_id").agg(
+        F.count("*").alias("orders"), F.sum("approved_revenue").alias("revenue"), F.sum("linked_cost").alias("linked_cost"),
+    ).join(companies.select("company_id", "region"), "company_id", "left")
+    # grouping_id has a bit for each column that a level leaves out, the first column's being the highest.
+    ids = {sum(1 << (3 - k) for k, c in enumerate(columns) if c not in level): name for name, level in MARGIN_LEVELS.items()}
+    level = F.element_at(F.create_map(*(F.lit(x) for pair in ids.items() for x in pair)), F.grouping_id().cast("int"))
+    sets = [[F.col(c) for c in level_columns] for level_columns in MARGIN_LEVELS.values()]
+    totals = lines.groupingSets(sets, *columns).agg(
+        level.alias("level"), F.sum("orders").alias("closed_orders"), F.count_distinct("customer_id").alias("customers"),
+        _total(F.col("revenue")).alias("revenue"), _total(F.col("linked_cost")).alias("linked_cost"))
+    margin = 100.0 * (F.col("revenue") - F.col("linked_cost")).cast("double") / F.nullif(F.col("revenue").cast("double"), F.lit(0.0))
+    return totals.select("level", *columns, "closed_orders", "customers", "revenue", "linked_cost", margin.alias("margin_pct"))
