@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from repairlens.llm.fmindex import FMIndex
 from repairlens.llm.spans import SPANS, cover, marked_bytes, runs, span_lists
-from repairlens.llm.textbytes import LOWER_VALUE, PUNCTUATION, prefix_hashes, range_hashes, slices, text_buffers, word_ranges, words
+from repairlens.llm.textbytes import LOWER_VALUE, PUNCTUATION, mix, prefix_hashes, range_hashes, slices, text_buffers, word_ranges, words
 
 
 class Phrases:
@@ -23,21 +23,30 @@ class Phrases:
         self.vocabulary, symbols = np.unique(hashes, return_inverse=True)
         self.items = sorted({item for item in items if item is not None})
         number = {item: i for i, item in enumerate(self.items)}
-        rows: list[np.ndarray] = []
-        owners: list[int] = []
-        for item, a, b in zip(items, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            for start in range(a, max(a + 1, b - window + 1)) if b > a else ():
-                row = np.zeros(window, np.int32)
-                some = symbols[start : min(b, start + window)]
-                row[window - len(some) :] = some + 2  # 0 fills up on the left, 1 stands between runs in the index
-                rows.append(row)
-                owners.append(number.get(item, -1))
-        self.patterns, which = np.unique(np.array(rows, np.int32).reshape(-1, window), axis=0, return_inverse=True)
-        self.lengths = (self.patterns > 0).sum(axis=1)
-        pairs = np.unique(np.stack([which.reshape(-1), np.array(owners, np.int64)], axis=1), axis=0) if owners else np.zeros((0, 2), int)
-        pairs = pairs[pairs[:, 1] >= 0]
-        self.owner_edges = np.searchsorted(pairs[:, 0], np.arange(len(self.patterns) + 1))
-        self.owners = pairs[:, 1]
+        counts = np.diff(offsets)
+        windows = np.where(counts > 0, np.maximum(1, counts - window + 1), 0)
+        start = np.arange(windows.sum()) + np.repeat(offsets[:-1] - np.cumsum(windows) + windows, windows)
+        sizes = np.repeat(np.minimum(counts, window), windows).astype(np.int32)
+        name = np.zeros(len(start), np.uint64)
+        for back in range(1, window + 1):
+            name = mix(name * np.uint64(3) + self._word(symbols, start, sizes, back).astype(np.uint64))
+        _, first, which = np.unique(name, return_index=True, return_inverse=True)
+        self.lengths = sizes[first]
+        self.patterns = np.zeros((len(first), window), np.int32)
+        for back in range(1, window + 1):
+            self.patterns[:, -back] = self._word(symbols, start[first], self.lengths, back)
+        owners = np.repeat(np.array([number.get(item, -1) for item in items], np.int64), windows)
+        known = owners >= 0
+        pairs = np.unique(which[known] * max(1, len(self.items)) + owners[known])
+        pattern, self.owners = np.divmod(pairs, max(1, len(self.items)))
+        self.owner_edges = np.searchsorted(pattern, np.arange(len(self.patterns) + 1))
+
+    @staticmethod
+    def _word(symbols: np.ndarray, start: np.ndarray, sizes: np.ndarray, back: int) -> np.ndarray:
+        """The word so far from each window's end. 0 fills up short windows, 1 stands between runs in the index."""
+        if not len(start):
+            return np.zeros(0, np.int32)
+        return np.where(back <= sizes, symbols[np.maximum(start + sizes - back, 0)] + 2, 0).astype(np.int32)
 
     def find(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and first word of every occurrence in a shard of texts, given by their words' hashes."""
@@ -124,7 +133,7 @@ def find_contamination(
     item_column: str = "item_id",
     item_text_column: str = "text",
     shard_bytes: int = 1 << 20,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 4 << 20,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Where documents repeat `window` consecutive words of a benchmark item, or all of a shorter item.
