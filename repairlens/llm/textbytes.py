@@ -60,13 +60,17 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows with at most `most` bytes of text, or one longer row."""
+    """Cut a batch into runs of whole rows with at most `most` bytes of text, or one longer row.
+
+    After the last one, Arrow gives back what it holds in reserve, so that Python workers stay small between batches.
+    """
     _, offsets = text_buffers(batch.column(text))
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def prefix_hashes(data: np.ndarray, values: np.ndarray) -> np.ndarray:
