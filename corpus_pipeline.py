@@ -17,8 +17,16 @@ from repairlens.session import ensure_checkpoint_dir
 from repairlens.workspace import remove_folder, run_folder
 
 
+#: Rows that Python workers take at once. Each holds a whole text, so Spark's own 10,000 would need much memory on both sides.
+BATCH_ROWS = 1000
+
+
 def beside_text(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and all other columns in one, so that a stage's helper columns can't clash with any name."""
+    """doc_id, text, and all other columns in one, so that a stage's helper columns can't clash with any name.
+
+    Also sets the session to pass texts to Python workers in small batches.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return docs.select("doc_id", "text", F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != "text")).alias("_row"))
 
 
