@@ -88,7 +88,7 @@ def suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     """Every cover position whose head stands in other documents too, with all strings of `length` bytes that picked it."""
     for batch in batches:
         batch = batch.filter(pc.is_valid(batch.column("_shared")))
-        for some in slices(batch, "text", 2 << 20) if batch.num_rows else ():
+        for some in slices(batch, "text") if batch.num_rows else ():
             data, offsets = text_buffers(some.column("text"))
             at, found, first, last = cover_sample(data, offsets, length)
             text = np.searchsorted(offsets, at, "right") - 1
@@ -145,7 +145,7 @@ def repeated(rows: pa.Table, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "start", "end"])
 
 
-def sort_buckets(batches: Iterator[pa.RecordBatch], length: int, load: int = 40_000) -> Iterator[pa.RecordBatch]:
+def sort_buckets(batches: Iterator[pa.RecordBatch], length: int, load: int = 10_000) -> Iterator[pa.RecordBatch]:
     """Take whole buckets, which come one after the other, in loads of about so many suffixes."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
