@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repairlens.llm.textbytes import slices, text_buffers
@@ -69,6 +69,18 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
 
 
+def text_without(text: str, spans: str) -> Column:
+    """The text of one column without the spans in another, which come in order and begin and end between characters.
+
+    This stays within the JVM, so no second Python worker is needed beside the one that finds the spans.
+    """
+    raw = F.col(text).cast("binary")
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda span: span["end"]))
+    ends = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.octet_length(raw).cast("long")))
+    parts = F.zip_with(begins, ends, lambda a, b: raw.substr((a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(F.col(text))
+
+
 def cut_own_spans(docs: DataFrame, spans_column: str = "spans", text_column: str = "text") -> DataFrame:
     """Take out of each text the spans that its own row holds. The column of spans is dropped; rows and other columns stay.
 

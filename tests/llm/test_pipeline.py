@@ -1,7 +1,7 @@
 import random
 
 import corpus_pipeline
-from repairlens.llm.spans import cut_spans
+from repairlens.llm.spans import cut_spans, text_without
 
 
 def test_spans_are_cut_at_whole_characters(spark):
@@ -11,6 +11,12 @@ def test_spans_are_cut_at_whole_characters(spark):
     assert got == [(1, "éb", "x"), (2, None, "y"), (3, "c", "z"), (None, "", "x")]
 
 
+def test_spans_are_left_out_of_texts(spark):
+    rows = [("aéb cd", [(0, 3), (5, 7)], "b "), ("éaé", [(2, 3)], "éé"), ("abc", [], "abc"), (None, [], None), ("", [], ""), ("ab", [(0, 2)], "")]
+    df = spark.createDataFrame([x[:2] for x in rows], "t string, s array<struct<start:long,end:long>>")
+    assert [r[0] for r in df.select(text_without("t", "s")).collect()] == [x[2] for x in rows]
+
+
 def test_stages_take_effect(spark, tmp_path):
     # Invented documents: two near copies, junk, a benchmark passage and a shared passage.
     rng = random.Random(3)
