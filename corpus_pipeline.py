@@ -11,7 +11,7 @@ from repairlens.llm.neardup import near_duplicates
 from repairlens.llm.packing import pack_documents
 from repairlens.llm.quality import fit_quality, keep_good
 from repairlens.llm.repeats import repeated_spans
-from repairlens.llm.spans import cut_own_spans, cut_spans
+from repairlens.llm.spans import cut_spans, text_without
 from repairlens.operators.sequence import number_rows
 from repairlens.session import ensure_checkpoint_dir
 from repairlens.workspace import remove_folder, run_folder
@@ -100,7 +100,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     All rows stay, and null and empty texts stay as they are.
     """
     found = find_contamination(beside_text(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"), carry=["_row"])
-    left = cut_own_spans(found.select("text", "spans", F.col("carried._row").alias("_row")))
+    left = found.select(text_without("text", "spans").alias("text"), F.col("carried._row").alias("_row"))
     return recounted(as_before(left, docs))
 
 
