@@ -16,6 +16,8 @@ from repairlens.llm.textbytes import LOWER_VALUE, mix, prefix_hashes, range_hash
 STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 #: Characters between words: those, space and tab.
 BREAKS = STOPS | np.isin(np.arange(256), [0x20, 0x09])
+#: Cells in which words are counted first. A word of a cell with few words is rare, and so is every phrase that holds it.
+CELL_BITS = 20
 #: Language of documents that name none.
 UNKNOWN = "und"
 
@@ -54,16 +56,39 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def summarise(batches: Iterator[pa.RecordBatch], longest: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of each load of texts, and send the counts of each part of all keys in one row.
+def common_cells(docs: DataFrame, least: int) -> np.ndarray:
+    """Which cells hold at least `least` words. The answer has the same size for any corpus."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for some in slices(batch, "text"):
+                words = Phrases(some.column("text"), some.column("language"), 1).keys[0]
+                counts += np.bincount((words >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    found = docs.select("text", "language").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    common = np.zeros(1 << CELL_BITS, bool)
+    common[found.filter(F.col("n") >= least).select("cell").toArrow().column("cell").to_numpy()] = True
+    return common
+
+
+def summarise(batches: Iterator[pa.RecordBatch], longest: int, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of common words in each load of texts, and send the counts of each part of all keys in one row.
 
     With each phrase goes the digest of a document that holds it.
     """
     for batch in batches:
         for some in slices(batch, "text"):
             found = Phrases(some.column("text"), some.column("language"), longest)
-            keys = np.concatenate([key[whole] for key, whole in zip(found.keys, found.whole, strict=True)])
-            text = np.concatenate([found.text[whole] for whole in found.whole])
+            word = common[(found.keys[0] >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+            kept, all_common = [], np.ones(len(word), bool)
+            for size, whole in enumerate(found.whole):  # the last word of each phrase joins those before it
+                all_common &= np.concatenate([word[size:], np.zeros(min(len(word), size), bool)])
+                kept.append(np.flatnonzero(whole & all_common))
+            keys = np.concatenate([key[at] for key, at in zip(found.keys, kept, strict=True)])
+            text = np.concatenate([found.text[at] for at in kept])
             order = np.argsort(keys)
             keys, text = keys[order], text[order]
             first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
@@ -168,8 +193,9 @@ def spell_out(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Re
 def frequent_phrases(docs: DataFrame, words: int, least: int, longest: int, part_phrases: int) -> DataFrame:
     """Every phrase of up to `longest` words that occurs at least `least` times in its language: lang, phrase, size, n."""
     parts = max(1, -(-longest * words // part_phrases))
+    common = docs.sparkSession.sparkContext.broadcast(common_cells(docs, least))
     counted = docs.select("text", "language", "digest").mapInArrow(
-        lambda batches: summarise(batches, longest, parts), "part long, keys binary, counts binary, digests binary"
+        lambda batches: summarise(batches, longest, parts, common.value), "part long, keys binary, counts binary, digests binary"
     )
     found = counted.groupBy("part").applyInArrow(lambda part: frequent(part, least), "key long, n long, digest long")
     wanted = found.groupBy("digest").agg(F.collect_list(F.struct("key", "n")).alias("wanted"))
