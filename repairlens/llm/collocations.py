@@ -16,7 +16,9 @@ from repairlens.llm.textbytes import LOWER_VALUE, mix, prefix_hashes, range_hash
 STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 #: Characters between words: those, space and tab.
 BREAKS = STOPS | np.isin(np.arange(256), [0x20, 0x09])
-#: Cells in which words are counted first. A word of a cell with few words is rare, and so is every phrase that holds it.
+#: Bits of a map of frequent phrases, 8 MiB at any size of the corpus.
+MAP_BITS = 26
+#: Cells of documents from which phrases are spelt out; at most so many numbers are broadcast.
 CELL_BITS = 20
 #: Language of documents that name none.
 UNKNOWN = "und"
@@ -56,39 +58,37 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def common_cells(docs: DataFrame, least: int) -> np.ndarray:
-    """Which cells hold at least `least` words. The answer has the same size for any corpus."""
+def map_of(phrases: DataFrame) -> np.ndarray:
+    """A map with one bit set for each key, by its leading bits. Its size is fixed, so with very many keys others hit it too."""
+    place = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    bit = F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    cells = phrases.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
+    bits[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+    return bits.view(np.uint64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            for some in slices(batch, "text"):
-                words = Phrases(some.column("text"), some.column("language"), 1).keys[0]
-                counts += np.bincount((words >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(counts))
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
-    found = docs.select("text", "language").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    common = np.zeros(1 << CELL_BITS, bool)
-    common[found.filter(F.col("n") >= least).select("cell").toArrow().column("cell").to_numpy()] = True
-    return common
+def on_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set. It is for every key that the map was made of."""
+    place = keys >> np.uint64(64 - MAP_BITS)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def summarise(batches: Iterator[pa.RecordBatch], longest: int, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of common words in each load of texts, and send the counts of each part of all keys in one row.
+def summarise(batches: Iterator[pa.RecordBatch], size: int, parts: int, shorter: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of `size` words in each load of texts, and send the counts of each part of all keys in one row.
 
+    A phrase is no commoner than the two that lack its last or first word, so it counts only if both are on the map `shorter`.
     With each phrase goes the digest of a document that holds it.
     """
     for batch in batches:
         for some in slices(batch, "text"):
-            found = Phrases(some.column("text"), some.column("language"), longest)
-            word = common[(found.keys[0] >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-            kept, all_common = [], np.ones(len(word), bool)
-            for size, whole in enumerate(found.whole):  # the last word of each phrase joins those before it
-                all_common &= np.concatenate([word[size:], np.zeros(min(len(word), size), bool)])
-                kept.append(np.flatnonzero(whole & all_common))
-            keys = np.concatenate([key[at] for key, at in zip(found.keys, kept, strict=True)])
-            text = np.concatenate([found.text[at] for at in kept])
+            found = Phrases(some.column("text"), some.column("language"), size)
+            wanted = found.whole[-1]
+            if shorter is not None:
+                often = on_map(shorter, found.keys[-2])
+                wanted &= often
+                wanted[:-1] &= often[1:]
+            keys, text = found.keys[-1][wanted], found.text[wanted]
             order = np.argsort(keys)
             keys, text = keys[order], text[order]
             first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
@@ -190,16 +190,29 @@ def spell_out(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Re
                 yield pa.RecordBatch.from_pydict(columns)
 
 
-def frequent_phrases(docs: DataFrame, words: int, least: int, longest: int, part_phrases: int) -> DataFrame:
-    """Every phrase of up to `longest` words that occurs at least `least` times in its language: lang, phrase, size, n."""
-    parts = max(1, -(-longest * words // part_phrases))
-    common = docs.sparkSession.sparkContext.broadcast(common_cells(docs, least))
+def frequent_keys(docs: DataFrame, size: int, parts: int, least: int, shorter: np.ndarray | None) -> DataFrame:
+    """Phrases of `size` words that occur at least `least` times: key, n and digest, that of a document with the phrase."""
+    known = docs.sparkSession.sparkContext.broadcast(shorter)
     counted = docs.select("text", "language", "digest").mapInArrow(
-        lambda batches: summarise(batches, longest, parts, common.value), "part long, keys binary, counts binary, digests binary"
+        lambda batches: summarise(batches, size, parts, known.value), "part long, keys binary, counts binary, digests binary"
     )
-    found = counted.groupBy("part").applyInArrow(lambda part: frequent(part, least), "key long, n long, digest long")
+    return counted.groupBy("part").applyInArrow(lambda part: frequent(part, least), "key long, n long, digest long").checkpoint()
+
+
+def frequent_phrases(docs: DataFrame, words: int, least: int, longest: int, part_phrases: int) -> DataFrame:
+    """Every phrase of up to `longest` words that occurs at least `least` times in its language: lang, phrase, size, n.
+
+    Each length is counted in a pass of its own, since the frequent phrases of one length rule out most of the next.
+    """
+    parts = max(1, -(-words // part_phrases))
+    found = last = frequent_keys(docs, 1, parts, least, None)
+    for size in range(2, longest + 1):
+        last = frequent_keys(docs, size, parts, least, map_of(last))
+        found = found.unionByName(last)
     wanted = found.groupBy("digest").agg(F.collect_list(F.struct("key", "n")).alias("wanted"))
-    spelt = docs.join(wanted, "digest").select("text", "lang", "language", "wanted").mapInArrow(
+    cell = F.shiftright("digest", 32 - CELL_BITS).alias("_cell")
+    some = docs.select("*", cell).join(F.broadcast(found.select(cell).distinct()), "_cell", "left_semi")  # before texts are shuffled
+    spelt = some.join(wanted, "digest").select("text", "lang", "language", "wanted").mapInArrow(
         lambda batches: spell_out(batches, longest), "key long, lang string, phrase string, size int, n long"
     )
     return spelt.dropDuplicates(["key"]).drop("key")  # two documents may share a digest

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from repairlens.llm.collocations import Summary, mine_collocations
+from repairlens.llm.collocations import Summary, map_of, mine_collocations, on_map
 
 
 def brute_force(docs, least, longest, top, percent=80):
@@ -64,6 +64,13 @@ def test_no_frequent_key_leaves_a_summary():
         assert set(found[counts >= least].tolist()) <= set(summary.keys[summary.counts + summary.lost >= least].tolist())
 
 
+def test_map_holds_every_key(spark):
+    keys = np.random.default_rng(3).integers(0, 2**64, 3000, np.uint64)
+    bits = map_of(spark.createDataFrame([(x,) for x in keys[:1000].view(np.int64).tolist()], "key long"))
+    assert on_map(bits, keys[:1000]).all()
+    assert on_map(bits, keys[1000:]).sum() < 10
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([(1, None, None)], "doc_id long, text string, lang string")
     assert mine_collocations(df).count() == mine_collocations(df.limit(0)).count() == 0
