@@ -93,6 +93,12 @@ def test_document_shards(spark, folder):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_document_shards_hold_the_texts(spark, folder):
+    plan = jobs.document_shards(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    after_the_shuffle = plan.partition("RepartitionByExpression")[0]
+    assert "crc32(cast(coalesce(text" in after_the_shuffle
+
+
 @pytest.mark.parametrize(("job", "parts", "part", "least"), [(jobs.toxicity_scores, 3, 1, 0.7), (jobs.quality_scores, 5, 0, 0.3)])
 def test_classifier_decisions(spark, folder, job, parts, part, least):
     rows = job(spark, folder).collect()
