@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repairlens.operators.export import header_report, latest_valid_rows, standardize_columns, typed_export
-from repairlens.plans.cleaning import finalize_clean
+from repairlens.plans.cleaning import add_order_measures, as_of_time, finalize_clean
 from repairlens.plans.medallion import gold_daily_operations_kpis
 from repairlens.streaming.versions import DELETED, KeyedTable, run_available, write_version
 
 FILE = "_landed_file"
+# What the daily KPIs need of an order.
+DAILY_INPUT = ("opened_at", "closed_at", "approved_revenue_brl", "current_status", "sla_target_hours")
 
 
 def landed_files(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -77,12 +80,11 @@ def merge_export(spark: SparkSession, landing: str, schema: StructType, referenc
     """
     silver = KeyedTable(spark, silver_path, ["order_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_export(checked_rows(spark, batch))
+    def merge(typed: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         write_version(typed.filter(F.col("reject_reason").isNotNull()), quarantine_path, batch_id)
         latest = latest_valid_rows(typed)
-        current = silver.read(before=batch_id, touched=latest)
-        winners = _newer(latest, current)
+        current = silver.read(before=batch_id, touched=latest, columns=["export_seq", "opened_at"])
+        winners = keep(_newer(latest, current))
         silver.write(winners, batch_id)
         if daily_path is None:
             return
@@ -90,19 +92,33 @@ def merge_export(spark: SparkSession, landing: str, schema: StructType, referenc
         if current is not None:
             left = current.join(winners.select("order_id"), "order_id", "left_semi")
             touched = touched.unionByName(left.select(F.to_date("opened_at").alias("opened_date")))
-        touched = touched.distinct()
-        merged = silver.read(before=batch_id + 1)
+        touched = keep(touched.distinct())
+        merged = silver.read(before=batch_id + 1, columns=DAILY_INPUT)
         if merged is None:
             return
-        clean = finalize_clean(merged, reference_date).join(touched, F.to_date("opened_at").eqNullSafe(
-            F.col("opened_date")), "left_semi")
-        fresh = _daily_rows(clean)
+        measured = add_order_measures(merged, as_of_time(reference_date)).withColumn(
+            "approved_revenue_brl", F.col("approved_revenue_brl").cast("double"))
+        fresh = keep(_daily_rows(measured.join(touched, F.to_date("opened_at").eqNullSafe(
+            F.col("opened_date")), "left_semi")))
         gone = touched.join(fresh.select("opened_date"), "opened_date", "left_anti")
         deletions = gone.select(
             "opened_date", *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in fresh.columns[1:]])
         KeyedTable(spark, daily_path, ["opened_date"]).write(
             fresh.withColumn(DELETED, F.lit(False)).unionByName(deletions.withColumn(DELETED, F.lit(True))), batch_id)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept: list[DataFrame] = []  # what several steps of a batch read is computed once
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.append(rows.persist())
+            return rows
+
+        try:
+            merge(keep(typed_export(checked_rows(spark, batch))), batch_id, keep)
+        finally:
+            for rows in kept:
+                rows.unpersist()
+
     run_available(landed_files(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 

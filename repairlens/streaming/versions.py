@@ -46,10 +46,11 @@ class KeyedTable:
         folder = f"{self.path}/{name}"
         return self.spark.read.parquet(folder) if _matches(self.spark, f"{folder}/{BATCH}=*/{BUCKET}=*") else None
 
-    def read(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame | None:
+    def read(self, before: int | None = None, touched: DataFrame | None = None,
+             columns: Sequence[str] | None = None) -> DataFrame | None:
         """The current row of each key (None if there never was one), as of the start of batch ``before``.
 
-        With ``touched``, only the buckets that hold its keys are read.
+        With ``touched``, only the buckets that hold its keys are read; with ``columns``, only these besides the keys.
         """
         snapshots = [int(name.split("=")[1]) for name in _matches(self.spark, f"{self.path}/snapshots/{BATCH}=*")
                      if _matches(self.spark, f"{self.path}/snapshots/{name}/_SUCCESS")]
@@ -64,7 +65,8 @@ class KeyedTable:
         if touched is not None:
             buckets = [row[0] for row in touched.select(self._bucket()).distinct().collect()]  # at most BUCKETS
             rows = rows.filter(F.col(BUCKET).isin(buckets))
-        payload = [c for c in rows.columns if c not in (*self.keys, BATCH, BUCKET)]
+        payload = [c for c in rows.columns if c not in (*self.keys, BATCH, BUCKET)
+                   and (columns is None or c in (*columns, DELETED))]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("_v")).select(*self.keys, "_v.*")
         if DELETED in latest.columns:
             latest = latest.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from repairlens.operators.export import typed_export
 from repairlens.operators.customers import latest_customer_contact
 from repairlens.operators.costs import company_monthly_unlinked_costs
 from repairlens.sources.tables import read_table
@@ -105,3 +106,23 @@ def test_snapshots_and_replays_keep_the_current_rows(spark, scratch_dir):
         assert {r.k: r.v for r in table.read().collect()} == want
     touched = spark.createDataFrame([(1,)], "k int")
     assert {r.k: r.v for r in table.read(touched=touched).collect()}.get(1) == want.get(1)
+
+
+def noted(rows, seen):
+    """The same rows, each counted whenever it is computed."""
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_a_batch_is_cleaned_once(spark, data_root, scratch_dir, monkeypatch):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "service_orders_raw").limit(300)
+    seen = spark.sparkContext.accumulator(0)
+    raw.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    monkeypatch.setattr(export_stream, "typed_export", lambda rows: noted(typed_export(rows), seen))
+    export_stream.merge_export(spark, f"{scratch_dir}/landing", raw.schema, "2026-04-15", f"{scratch_dir}/silver",
+                               f"{scratch_dir}/quarantine", f"{scratch_dir}/checkpoint", daily_path=f"{scratch_dir}/daily")
+    assert seen.value == 300
