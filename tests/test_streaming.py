@@ -12,7 +12,7 @@ from repairlens.operators.costs import company_monthly_unlinked_costs
 from repairlens.sources.tables import read_table
 from repairlens.streaming import event_streams, export_stream
 from repairlens.operators.status_log import latest_event
-from repairlens.plans.cleaning import clean_service_orders
+from repairlens.plans.cleaning import clean_service_orders, write_clean_export
 from repairlens.plans.medallion import gold_daily_operations_kpis
 from repairlens.streaming.versions import KeyedTable
 
@@ -126,3 +126,11 @@ def test_a_batch_is_cleaned_once(spark, data_root, scratch_dir, monkeypatch):
     export_stream.merge_export(spark, f"{scratch_dir}/landing", raw.schema, "2026-04-15", f"{scratch_dir}/silver",
                                f"{scratch_dir}/quarantine", f"{scratch_dir}/checkpoint", daily_path=f"{scratch_dir}/daily")
     assert seen.value == 300
+
+
+def test_rows_are_computed_once_for_the_sorted_folder(spark, data_root, scratch_dir):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "service_orders_raw")
+    seen = spark.sparkContext.accumulator(0)
+    clean = clean_service_orders(raw, "2026-04-15").limit(100).repartition(4)
+    write_clean_export(noted(clean, seen), f"{scratch_dir}/csv")
+    assert seen.value == 100
