@@ -22,6 +22,8 @@ FOREIGN_KEYS = (
     ("fact_customer_contact", "company_id", "dim_company", "company_id"),
     ("fact_customer_contact", "customer_id", "dim_customer", "customer_id"),
 )
+# Parent tables that grow with the business.
+GROWING_PARENTS = ("dim_customer", "fact_service_order")
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:
@@ -45,7 +47,9 @@ def orphan_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every row whose non-null foreign key matches no row of the parent table.
 
     Each reference is a left anti join, so the parent keys are shuffled once
-    and no row fans out; exact repeated child rows report once.
+    and no row fans out; exact repeated child rows report once.  Keys of large
+    parents are hashed, so that a task holds its share of them and not its
+    share of the child rows, which are many more and would have to be sorted.
     """
     parts = []
     for child, column, parent, key in FOREIGN_KEYS:
@@ -53,6 +57,8 @@ def orphan_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         rows = tables[child]
         keys = tables[parent].select(F.col(key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
+        if parent in GROWING_PARENTS:
+            keys = keys.hint("shuffle_hash")
         orphans = (
             rows.filter(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti")

@@ -26,3 +26,9 @@ def test_filters_reach_the_scan(spark, data_root):
     plan = plan_text(jobs.linked_order_costs(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(linked_status), EqualTo(linked_status,linked)" in plan
     assert "ReadSchema: struct<order_id:string,cost_amount:decimal(18,2),linked_status:string>" in plan
+
+
+def test_child_rows_are_not_sorted_to_find_orphans(spark, data_root):
+    plan = plan_text(jobs.orphan_key_report(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("ShuffledHashJoin [order_id") == 2
+    assert plan.count("ShuffledHashJoin [customer_id") == 2
