@@ -114,7 +114,9 @@ def merge_export(spark: SparkSession, landing: str, schema: StructType, referenc
             return rows
 
         try:
-            merge(keep(typed_export(checked_rows(spark, batch))), batch_id, keep)
+            # Cleaning takes far longer than reading, and a file may be read by one task; so its rows are dealt out first.
+            rows = checked_rows(spark, batch).repartition("export_seq")
+            merge(keep(typed_export(rows)), batch_id, keep)
         finally:
             for rows in kept:
                 rows.unpersist()

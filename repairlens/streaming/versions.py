@@ -73,7 +73,8 @@ class KeyedTable:
         return latest
 
     def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+        # Rebalancing brings a bucket's rows together, but lets several tasks write a large bucket.
+        rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
             f"{self.path}/{name}/{BATCH}={batch_id}")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:

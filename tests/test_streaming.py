@@ -128,6 +128,30 @@ def test_a_batch_is_cleaned_once(spark, data_root, scratch_dir, monkeypatch):
     assert seen.value == 300
 
 
+def test_all_tasks_share_the_cleaning_of_one_file(spark, data_root, scratch_dir, monkeypatch):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "service_orders_raw").limit(300)
+    tasks, seen = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    raw.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+
+    def shares(batches):
+        rows = 0
+        for batch in batches:
+            rows += batch.num_rows
+            yield batch
+        tasks.add(1 if rows else 0)
+        seen.add(rows)
+
+    monkeypatch.setattr(export_stream, "typed_export", lambda rows: typed_export(rows.mapInArrow(shares, rows.schema)))
+    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(small, "1b")  # this file is far too small to be shared out otherwise
+    try:
+        export_stream.merge_export(spark, f"{scratch_dir}/landing", raw.schema, "2026-04-15", f"{scratch_dir}/silver",
+                                   f"{scratch_dir}/quarantine", f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.unset(small)
+    assert seen.value == 300 and tasks.value > 1
+
+
 def test_rows_are_computed_once_for_the_sorted_folder(spark, data_root, scratch_dir):
     raw = read_table(spark, os.path.join(data_root, "sf0.001"), "service_orders_raw")
     seen = spark.sparkContext.accumulator(0)
